@@ -112,15 +112,17 @@ def _valid_order(df: DataFrame) -> F.Column:
     return _non_empty(F.col("id")) & has_datetime_prefix(F.col("create_time"))
 
 
-def parse_orders(binlog: DataFrame) -> DataFrame:
-    """Typed, masked orders; a re-inserted id keeps its latest (arrival, file, position) image.
+ORDER_VERSION = ["ingest_ts", "log_file", "log_pos", "row_index"]
 
-    Stored copies of an entry yield identical images, so the per-id winner
-    also removes them without a separate de-duplication shuffle.
+
+def typed_orders(binlog: DataFrame) -> DataFrame:
+    """Valid inserted order images, typed and masked, with their version columns.
+
+    Stateless, so it serves batch tables and streams alike.
     """
     inserts = order_inserts(binlog)
     inserts = inserts.where(_valid_order(inserts))
-    typed = inserts.select(
+    return inserts.select(
         *[c for c in ORDER_FIELDS if c not in ("consignee", "consignee_tel", "total_amount")],
         mask_name("consignee").alias("consignee"),
         mask_phone("consignee_tel").alias("consignee_tel"),
@@ -128,8 +130,19 @@ def parse_orders(binlog: DataFrame) -> DataFrame:
         F.substring("create_time", 1, 10).try_cast("date").alias("create_date"),
         F.substring("create_time", 12, 2).alias("create_hour"),
         "ingest_ts", *IMAGE_KEY)
-    latest = pick_per_key(typed, ["id"], ["ingest_ts", "log_file", "log_pos", "row_index"], take="max")
-    return latest.select(*ORDER_FIELDS, "create_date", "create_hour", "ingest_ts")
+
+
+ORDER_COLUMNS = ORDER_FIELDS + ["create_date", "create_hour", "ingest_ts"]
+
+
+def parse_orders(binlog: DataFrame) -> DataFrame:
+    """Typed, masked orders; a re-inserted id keeps its latest (arrival, file, position) image.
+
+    Stored copies of an entry yield identical images, so the per-id winner
+    also removes them without a separate de-duplication shuffle.
+    """
+    latest = pick_per_key(typed_orders(binlog), ["id"], ORDER_VERSION, take="max")
+    return latest.select(*ORDER_COLUMNS)
 
 
 def order_rejects(binlog: DataFrame) -> DataFrame:
@@ -142,19 +155,23 @@ def order_rejects(binlog: DataFrame) -> DataFrame:
             .dropDuplicates(IMAGE_KEY))
 
 
-def parse_order_lines(binlog: DataFrame) -> DataFrame:
-    """Typed order lines; a re-inserted id keeps its latest image."""
+def typed_order_lines(binlog: DataFrame) -> DataFrame:
+    """Inserted order-line images with a non-empty id, typed, with version columns."""
     imgs = table_images(inserts_kept(binlog), "order_detail", ["INSERT"], "arrival_ts")
     m = F.col("m")
     sku_num = m["sku_num"]
-    typed = imgs.select(
+    return imgs.select(
         m["id"].alias("id"), m["order_id"].alias("order_id"), m["sku_id"].alias("sku_id"),
         m["sku_name"].alias("sku_name"), m["img_url"].alias("img_url"),
         m["order_price"].try_cast("decimal(18,2)").alias("order_price"),
         F.when(sku_num.rlike(r"^\s*[+-]?[0-9]+\s*$"), sku_num.try_cast("int")).alias("sku_num"),
         F.col("arrival_ts").alias("ingest_ts"), *IMAGE_KEY,
     ).where(_non_empty(F.col("id")))
-    latest = pick_per_key(typed, ["id"], ["ingest_ts", "log_file", "log_pos", "row_index"], take="max")
+
+
+def parse_order_lines(binlog: DataFrame) -> DataFrame:
+    """Typed order lines; a re-inserted id keeps its latest image."""
+    latest = pick_per_key(typed_order_lines(binlog), ["id"], ORDER_VERSION, take="max")
     return latest.select(*LINE_FIELDS, "ingest_ts")
 
 
