@@ -81,3 +81,25 @@ def lower_median(df: DataFrame, column: str, buckets: int = 65536) -> int | None
             return bucket_values.orderBy("v").offset(inside - 1).limit(1).first()["v"]
         seen += row["c"]
     return None
+
+
+def running_max(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the maximum of ``value`` over all rows up to this one in ``order``.
+
+    Rows are range-partitioned on ``order`` and checkpointed; each partition
+    starts from the maximum of all earlier partitions (one small row per
+    partition) and continues with a running window inside the partition.
+    """
+    from shopflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    part = "_part"
+    ranged = (df.repartitionByRange(F.col(order)).withColumn(part, F.spark_partition_id())
+              .checkpoint(eager=True))
+    before = (ranged.groupBy(part).agg(F.max(value).alias("_pmax"))
+              .select(part, F.max("_pmax").over(
+                  Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)).alias("_before")))
+    inside = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.join(F.broadcast(before), part)
+            .withColumn(out, F.greatest(F.max(value).over(inside), F.col("_before")))
+            .drop(part, "_before"))

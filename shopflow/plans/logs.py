@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import logs
+from shopflow.session import new_work_dir
+from shopflow.sources.sinks import read_archive, write_archive
 from shopflow.sources.tables import read_app_log
 
 
@@ -26,3 +28,10 @@ def route_logs_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_logs_substring_query(spark: SparkSession, folder: str) -> DataFrame:
     return logs.route_logs_substring(read_app_log(spark, folder))
+
+
+def archive_logs_query(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Archive every stamped message by UTC day under ``path`` and read the archive back."""
+    target = path or new_work_dir(spark, "archive")
+    write_archive(logs.stamp_logs(read_app_log(spark, folder)), target)
+    return read_archive(spark, target)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import changes, revenue
+from shopflow.operators.keyed import pick_per_key
+from shopflow.session import new_work_dir
+from shopflow.sources.sinks import upsert_partitions, with_key_bucket
 from shopflow.sources.tables import read_binlog
 
 DEFAULT_DAY = dt.date(2024, 6, 10)
@@ -62,12 +65,46 @@ def hourly_gmv_vs_yesterday_query(spark: SparkSession, folder: str,
     return revenue.hourly_gmv_vs_yesterday(orders(spark, folder), _day(day))
 
 
-def order_current_state_query(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.order_current_state(read_binlog(spark, folder))
+def apply_changes(changes_df: DataFrame, path: str) -> None:
+    """Merge change images into a keyed table at ``path``, one row per id, latest change wins.
 
+    The table is partitioned by a hash bucket of the id, so a merge rewrites
+    only the buckets its ids fall in.  Deleted ids stay as their delete image
+    and readers skip them; applying the same changes again changes nothing.
+    """
+    latest = pick_per_key(changes_df, ["id"], changes.CHANGE_ORDER, take="max")
+    upsert_partitions(with_key_bucket(latest, "id"), path, ["id"], "bucket", changes.CHANGE_ORDER,
+                      take="max")
 
-def user_dim_current_query(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.user_dim_current(read_binlog(spark, folder))
+
+def apply_order_changes(spark: SparkSession, folder: str, path: str) -> None:
+    apply_changes(changes.order_changes(read_binlog(spark, folder)), path)
+
+
+def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
+    return changes.current_orders(spark.read.parquet(path).drop("bucket"))
+
+
+def order_current_state_query(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the current order table under ``path`` and read it back."""
+    target = path or new_work_dir(spark, "current-orders")
+    apply_order_changes(spark, folder, target)
+    return read_current_orders(spark, target)
+
+
+def apply_user_changes(spark: SparkSession, folder: str, path: str) -> None:
+    apply_changes(changes.user_changes(read_binlog(spark, folder)), path)
+
+
+def read_current_users(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*changes.USER_FIELDS)
+
+
+def user_dim_current_query(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the latest user profiles under ``path`` and read them back."""
+    target = path or new_work_dir(spark, "current-users")
+    apply_user_changes(spark, folder, target)
+    return read_current_users(spark, target)
 
 
 def parse_order_lines_query(spark: SparkSession, folder: str) -> DataFrame:

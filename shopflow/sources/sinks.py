@@ -65,3 +65,22 @@ def live_rows(df: DataFrame) -> DataFrame:
     if DELETED in df.columns:
         return df.where(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
     return df
+
+
+def write_archive(stamped: DataFrame, path: str) -> None:
+    """Write stamped messages as JSON lines, one folder per UTC day; a rerun replaces its days."""
+    write_partitions(stamped.select(F.col("stamped").alias("value"), "log_date"), path, ["log_date"],
+                     fmt="text")
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Archived lines with the day of their folder."""
+    return spark.read.text(path).select("log_date", F.col("value").alias("line"))
+
+
+KEY_BUCKETS = 64
+
+
+def with_key_bucket(df: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Add ``bucket``, a hash partition of ``key``, for keyed tables without a day column."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
