@@ -1,7 +1,8 @@
 """The order database's change feed: routing, flattening and typed tables.
 
 An entry is one distinct (log_file, log_pos); rows repeating it are delivered
-copies and count once.  Only the production database ``shopdb`` counts; the
+copies, equal in every column, and count once.  Copies are removed with
+``distinct()`` on the derived rows (a hash aggregate on the row).  Only the production database ``shopdb`` counts; the
 staging copy ``shop_ops`` never does.  Row images are read by column name, so
 column order in an image does not matter.
 """
@@ -54,7 +55,7 @@ def route_changes(binlog: DataFrame) -> DataFrame:
     return (inserts_kept(binlog)
             .select(*ENTRY_KEY, "table_name", _topic_of(F.col("table_name")).alias("topic"),
                     F.size("row_images").cast("int").alias("n_rows"))
-            .dropDuplicates(ENTRY_KEY))
+            .distinct())
 
 
 def explode_images(entries: DataFrame, *keep: str) -> DataFrame:
@@ -69,7 +70,7 @@ def flatten_changes(binlog: DataFrame) -> DataFrame:
     return (explode_images(rows, "db_name", "table_name", "event_type")
             .select(*ENTRY_KEY, F.col("row_index").cast("int").alias("row_index"), "db_name",
                     "table_name", "event_type", image_payload("image").alias("payload"))
-            .dropDuplicates(IMAGE_KEY))
+            .distinct())
 
 
 def change_messages(binlog: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def change_messages(binlog: DataFrame) -> DataFrame:
             .select(_topic_of(F.col("table_name")).alias("topic"), *ENTRY_KEY,
                     F.col("row_index").cast("int").alias("row_index"),
                     image_payload("image").alias("payload"))
-            .dropDuplicates(IMAGE_KEY))
+            .distinct())
 
 
 def _fields(image_map: F.Column, names: list[str]) -> list[F.Column]:
@@ -152,7 +153,7 @@ def order_rejects(binlog: DataFrame) -> DataFrame:
     return (order_inserts(binlog)
             .select(*ENTRY_KEY, F.col("row_index").cast("int").alias("row_index"), reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(IMAGE_KEY))
+            .distinct())
 
 
 def typed_order_lines(binlog: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Collector messages: parse, classify, stamp and route.
 
 A message is one distinct ``log_offset`` of the collector stream; rows that
-repeat an offset are stored copies and count once.  Days and hours are of the
+repeat an offset are stored copies, equal in every column, and count once.
+Copies are removed with ``distinct()`` on the derived rows: a hash aggregate
+on the whole row, cheaper than keeping the first row per offset, which needs
+a sort-based aggregate when the row holds strings.  Days and hours are of the
 server receive time ``recv_ts`` in UTC; a ``ts`` sent by the app (client
 clock) is never trusted.
 """
@@ -48,7 +51,7 @@ def _typed(app_log: DataFrame, log_type: str, fields: list[tuple[str, str]], ded
                    epoch_ms("recv_ts").alias("ts"),
                    utc_date("recv_ts").alias("log_date"),
                    utc_hour("recv_ts").alias("log_hour")))
-    return out.dropDuplicates(["log_offset"]) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 def parse_launches(app_log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -76,7 +79,7 @@ def log_rejects(app_log: DataFrame) -> DataFrame:
     return (with_message(app_log)
             .select("log_offset", "recv_ts", "body", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["log_offset"]))
+            .distinct())
 
 
 def stamped_body(body: Column | str, ts_ms: Column) -> Column:
@@ -98,7 +101,7 @@ def stamp_logs(app_log: DataFrame, dedupe: bool = True) -> DataFrame:
                           stamped_body("body", ts).alias("stamped"))
            .where(F.col("stamped").isNotNull())
            .select("log_offset", "ts", "stamped", utc_date("recv_ts").alias("log_date")))
-    return out.dropDuplicates(["log_offset"]) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 def topic_by_log_type(app_log: DataFrame) -> Column:
@@ -111,7 +114,7 @@ def route_logs(app_log: DataFrame) -> DataFrame:
     """Topic of every message by its parsed log type."""
     return (with_message(app_log)
             .select("log_offset", topic_by_log_type(app_log).alias("topic"))
-            .dropDuplicates(["log_offset"]))
+            .distinct())
 
 
 def route_logs_substring(app_log: DataFrame) -> DataFrame:
@@ -120,4 +123,4 @@ def route_logs_substring(app_log: DataFrame) -> DataFrame:
     return (app_log
             .select("log_offset", F.when(is_launch, F.lit(LAUNCH_TOPIC))
                     .otherwise(F.lit(EVENT_TOPIC)).alias("topic"))
-            .dropDuplicates(["log_offset"]))
+            .distinct())

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.keyed import pick_per_key
-from shopflow.session import checkpoint_root
 
 DELETED = "_deleted"
 
@@ -43,21 +42,24 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
     The winner per key is the row with the largest (``take="max"``) or
     smallest ``order`` among the stored rows of the touched partitions and
     the new rows.  Rows with ``_deleted`` true are kept as tombstones so a
-    partition can lose its last live row; readers drop them.  The merged rows
-    are checkpointed before the rewrite because the job reads the partitions
-    it overwrites.  Returns the merged rows of the touched partitions.
+    partition can lose its last live row; readers drop them.
+
+    The merge reads the partitions it rewrites in the same job: dynamic
+    partition overwrite stages the new files and replaces the old folders
+    only when the job commits, and a retried task still reads the old
+    files.  Merging is idempotent, so a replayed batch leaves the table as
+    it was.  Returns the touched partitions as stored after the write.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
     stored = read_if_exists(spark, path)
+    touched = batch.select(partition_col).distinct()
     rows = batch
     if stored is not None:
-        touched = batch.select(partition_col).distinct()
         current = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
         rows = current.unionByName(batch)
-    merged = pick_per_key(rows, keys, order, take).select(*batch.columns).checkpoint(eager=True)
+    merged = pick_per_key(rows, keys, order, take).select(*batch.columns)
     write_partitions(merged, path, [partition_col])
-    return merged
+    return spark.read.parquet(path).join(touched, partition_col, "left_semi")
 
 
 def live_rows(df: DataFrame) -> DataFrame:

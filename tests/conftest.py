@@ -17,7 +17,7 @@ from shopflow.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("shopflow-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("shopflow-tests", master="local[4]", shuffle_partitions=8, driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-test-ckpt-"))
