@@ -82,25 +82,42 @@ def log_rejects(app_log: DataFrame) -> DataFrame:
             .distinct())
 
 
-def stamped_body(body: Column | str, ts_ms: Column) -> Column:
-    """The body object with ``ts`` set to ``ts_ms``; every other field keeps its JSON type.
-
-    Values are parsed as variants so numbers stay numbers and nested objects
-    stay objects.  Null when the body is not a JSON object.
-    """
+def _variant_stamp(body: Column | str, ts_ms: Column) -> Column:
     fields = F.from_json(trimmed(body), "map<string,variant>", JSON_OPTIONS)
     kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
     stamp = F.create_map(F.lit("ts"), F.parse_json(ts_ms.cast("string")))
-    return F.when(fields.isNotNull(), F.to_json(F.map_concat(kept, stamp)))
+    return F.to_json(F.map_concat(kept, stamp))
+
+
+def stamped_body(body: Column | str, ts_ms: Column, valid: Column | None = None) -> Column:
+    """The body object with ``ts`` set to ``ts_ms``; every other field keeps its JSON type.
+
+    Null when the body is not a JSON object.  A body whose text has no
+    ``"ts"`` anywhere cannot hold a top-level ts, so the stamp is appended to
+    its text; other bodies are parsed as variants, so numbers stay numbers
+    and nested objects stay objects when ts is replaced.  ``valid`` is the
+    caller's object check, when it already parsed the body.
+    """
+    text = trimmed(body)
+    if valid is None:
+        valid = is_json_object(parse_body(body))
+    stamp = ts_ms.cast("string")
+    plain = ~text.contains('"ts"') & text.endswith("}")
+    empty = text.rlike(r"^\{\s*\}$")
+    appended = F.concat(text.substr(F.lit(1), F.length(text) - 1), F.lit(',"ts":'), stamp, F.lit("}"))
+    return (F.when(~valid, F.lit(None).cast("string"))
+            .when(plain & empty, F.concat(F.lit('{"ts":'), stamp, F.lit("}")))
+            .when(plain, appended)
+            .otherwise(_variant_stamp(body, ts_ms)))
 
 
 def stamp_logs(app_log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each JSON-object message stamped with the server receive time in ``ts``."""
     ts = epoch_ms("recv_ts")
-    out = (app_log.select("log_offset", "recv_ts", ts.alias("ts"),
-                          stamped_body("body", ts).alias("stamped"))
-           .where(F.col("stamped").isNotNull())
-           .select("log_offset", "ts", "stamped", utc_date("recv_ts").alias("log_date")))
+    valid = is_json_object(F.col(_MSG))
+    out = (with_message(app_log).where(valid)
+           .select("log_offset", ts.alias("ts"), stamped_body("body", ts, F.lit(True)).alias("stamped"),
+                   utc_date("recv_ts").alias("log_date")))
     return out.distinct() if dedupe else out
 
 

@@ -110,8 +110,14 @@ def test_message_classification(spark):
 def test_stamp_keeps_types_and_replaces_ts(spark):
     body = json.dumps({"logType": "event", "mid": "d", "ts": 5, "n": 17, "s": "17",
                        "ext": {"a": [1, 2.5, None]}})
-    row = logs.stamp_logs(app_log(spark, [(1, at(0), body), (2, at(1), "nope")])).collect()
-    assert len(row) == 1
+    plain = ' {"logType": "event", "n": 1.5, "o": {"k": "v"}}\n'
+    rows = logs.stamp_logs(app_log(spark, [(1, at(0), body), (2, at(1), "nope"), (3, at(2), plain),
+                                           (4, at(3), "{ }")])).collect()
+    by_offset = {r.log_offset: json.loads(r.stamped) for r in rows}
+    assert set(by_offset) == {1, 3, 4}
+    assert by_offset[3] == {"logType": "event", "n": 1.5, "o": {"k": "v"}, "ts": int(at(2).timestamp() * 1000)}
+    assert by_offset[4] == {"ts": int(at(3).timestamp() * 1000)}
+    row = [r for r in rows if r.log_offset == 1]
     stamped = json.loads(row[0].stamped)
     assert stamped == {"logType": "event", "mid": "d", "ts": int(at(0).timestamp() * 1000), "n": 17,
                        "s": "17", "ext": {"a": [1, 2.5, None]}}
