@@ -115,3 +115,110 @@ def age_breakdown(hits: DataFrame) -> DataFrame:
     totals = hits.agg(*counts)
     pairs = ", ".join(f"'{name}', `{name}`" for name, _, _ in AGE_BANDS)
     return totals.select(F.expr(f"stack({len(AGE_BANDS)}, {pairs}) as (band, hits)"))
+
+
+SALE_DETAIL_FIELDS = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
+                      "user_gender", "user_age", "user_level", "sku_price", "sku_name", "dt"]
+
+
+def _option(name: str, value: str) -> Column:
+    return F.struct(F.col(name).cast("string").alias("name"), F.col(value).cast("long").alias("value"))
+
+
+def sale_report(sales_day: DataFrame, keyword: str | None, page: int, size: int) -> DataFrame:
+    """The search response for one day and keyword as a single row.
+
+    ``total`` counts all hits; ``stats`` holds the gender and age-band facets
+    as ``{title, options: [{name, value}]}``; ``detail`` is the requested page
+    of hits in rank order with their sale fields.  Each part is a one-row
+    aggregate over the hits, combined through scalar subqueries.
+    """
+    hits = match_keyword(sales_day, keyword)
+    total = hit_count(hits).scalar()
+    genders = (gender_breakdown(hits)
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   (-F.col("hits")).alias("_k"), F.col("user_gender").alias("_v"),
+                   _option("user_gender", "hits").alias("o")))).alias("l"))
+               .select(F.transform("l", lambda x: x["o"])).scalar())
+    bands = (age_breakdown(hits)
+             .agg(F.collect_list(F.struct(F.array_position(F.array(*[F.lit(b) for b, _, _ in AGE_BANDS]),
+                                                           F.col("band")).alias("_k"),
+                                          _option("band", "hits").alias("o"))).alias("l"))
+             .select(F.transform(F.sort_array("l"), lambda x: x["o"])).scalar())
+    ranked = page_hits(sales_day, keyword, page, size).select("order_id", "order_detail_id", "rank")
+    detail = (ranked.join(hits, ["order_id", "order_detail_id"])
+              .agg(F.sort_array(F.collect_list(F.struct("rank", *SALE_DETAIL_FIELDS))).alias("l"))
+              .select(F.transform("l", lambda x: x.dropFields("rank"))).scalar())
+    stats = F.array(F.struct(F.lit("gender").alias("title"), genders.alias("options")),
+                    F.struct(F.lit("age").alias("title"), bands.alias("options")))
+    base = sales_day.sparkSession.range(1)
+    return base.select(total.alias("total"), stats.alias("stats"),
+                       F.coalesce(detail, F.array()).alias("detail"))
+
+
+def serve_search_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """Answer every recorded keyword-search call in one batch.
+
+    A call names a day, a keyword, a page (from 1) and a page size.  Calls
+    meet sale rows through their shared tokens: both sides are exploded into
+    (day, token) rows and equi-joined, so a call only ever meets rows it
+    matches.  BM25 statistics come from per-day and per-(day, token)
+    aggregates.  Ranks are computed per call with a window whose limit (the
+    deepest page end over all calls) lets Spark keep only that many rows per
+    call in each task before the shuffle.
+
+    One row per call: ``status`` is ``ok``, ``bad_date`` (not exactly a valid
+    yyyy-MM-dd) or ``bad_page`` (page or size missing or below 1); for
+    ``ok`` calls ``total`` counts all hits and ``hits`` holds the page, each
+    with rank, ids, product name and score.
+    """
+    from shopflow.functions.dates import parse_exact_date
+
+    day = parse_exact_date("req_date")
+    page, size = F.col("start_page"), F.col("page_size")
+    calls = (requests.where(F.col("endpoint") == F.lit("sale_detail"))
+             .select("request_id", day.alias("dt"), "keyword", page.alias("page"), size.alias("size"),
+                     F.when(day.isNull(), F.lit("bad_date"))
+                     .when(page.isNull() | size.isNull() | (page < 1) | (size < 1), F.lit("bad_page"))
+                     .otherwise(F.lit("ok")).alias("status")))
+    good = calls.where(F.col("status") == F.lit("ok"))
+    call_tokens = good.select("request_id", "dt", F.explode(F.array_distinct(
+        F.coalesce(tokens("keyword"), F.array().cast("array<string>")))).alias("t")).distinct()
+
+    days = good.select("dt").distinct()
+    day_rows = (sales.join(days, "dt", "left_semi")
+                .select("dt", "order_id", "order_detail_id", "sku_name",
+                        F.coalesce(tokens("sku_name"), F.array().cast("array<string>")).alias(_TOK)))
+    stats = day_rows.groupBy("dt").agg(F.count(F.lit(1)).cast("double").alias("_n"),
+                                       F.avg(F.size(_TOK).cast("double")).alias("_avgdl"))
+    term_rows = (day_rows.select("dt", "order_id", "order_detail_id", F.size(_TOK).alias("_dl"),
+                                 F.explode(_TOK).alias("t"))
+                 .groupBy("dt", "t", "order_id", "order_detail_id", "_dl")
+                 .agg(F.count(F.lit(1)).cast("double").alias("_tf")))
+    wanted_terms = call_tokens.select("dt", "t").distinct()
+    doc_freq = (term_rows.join(wanted_terms, ["dt", "t"], "left_semi")
+                .groupBy("dt", "t").agg(F.count(F.lit(1)).cast("double").alias("_df")))
+    idf = F.log(F.lit(1.0) + (F.col("_n") - F.col("_df") + F.lit(0.5)) / (F.col("_df") + F.lit(0.5)))
+    norm = F.col("_tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("_dl") / F.col("_avgdl"))
+    scored = (call_tokens.join(term_rows, ["dt", "t"])
+              .join(doc_freq, ["dt", "t"]).join(stats, "dt")
+              .groupBy("request_id", "order_id", "order_detail_id")
+              .agg(F.round(F.sum(idf * F.col("_tf") * F.lit(K1 + 1) / norm), 6).alias("score")))
+    totals = scored.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("total"))
+    deepest = good.agg(F.max(F.col("page") * F.col("size"))).first()[0] or 0
+    order = Window.partitionBy("request_id").orderBy(*rank_order())
+    ranked = (scored.withColumn("rank", F.row_number().over(order))
+              .where(F.col("rank") <= F.lit(deepest))
+              .join(good.select("request_id", "page", "size"), "request_id")
+              .where((F.col("rank") > (F.col("page") - 1) * F.col("size"))
+                     & (F.col("rank") <= F.col("page") * F.col("size")))
+              .join(day_rows.select("order_id", "order_detail_id", "sku_name").distinct(),
+                    ["order_id", "order_detail_id"]))
+    pages = ranked.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("rank").cast("int").alias("rank"), "order_id", "order_detail_id", "sku_name", "score")))
+        .alias("hits"))
+    ok = F.col("status") == F.lit("ok")
+    return (calls.join(totals, "request_id", "left").join(pages, "request_id", "left")
+            .select("request_id", "status",
+                    F.when(ok, F.coalesce("total", F.lit(0))).cast("long").alias("total"),
+                    F.when(ok, F.coalesce("hits", F.array())).alias("hits")))

@@ -39,3 +39,14 @@ def serve_hour_requests_query(spark: SparkSession, folder: str) -> DataFrame:
     orders = changes.parse_orders(read_binlog(spark, folder))
     return reports.serve_hour_requests(read_report_requests(spark, folder), hourly_devices,
                                        revenue.gmv_hourly(orders))
+
+
+def serve_search_requests_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every recorded keyword-search call (total hits and the requested page)."""
+    from shopflow.operators import sales as sale_ops, search
+    from shopflow.sources.tables import read_user_info
+
+    binlog = read_binlog(spark, folder)
+    table = sale_ops.sale_detail(changes.parse_orders(binlog), changes.parse_order_lines(binlog),
+                                 read_user_info(spark, folder))
+    return search.serve_search_requests(read_report_requests(spark, folder), table)

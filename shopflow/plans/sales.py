@@ -95,3 +95,9 @@ def gender_breakdown_query(spark: SparkSession, folder: str, day: dt.date | str
 def age_breakdown_query(spark: SparkSession, folder: str, day: dt.date | str = DEFAULT_DAY,
                         keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     return search.age_breakdown(match_keyword_query(spark, folder, day, keyword))
+
+
+def sale_report_query(spark: SparkSession, folder: str, day: dt.date | str = DEFAULT_DAY,
+                      keyword: str | None = DEFAULT_KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
+    """The combined search response (total, facets, one page) for a day and keyword."""
+    return search.sale_report(sales_of_day(spark, folder, day), keyword, page, size)

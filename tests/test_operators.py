@@ -203,3 +203,40 @@ def test_approximations_within_bounds(spark, request, table):
     assert approx.keys() == exact_accounts.keys()
     for mid, n in exact_accounts.items():
         assert abs(approx[mid] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("table", ["small", "odd"])
+def test_sale_report_agrees_with_its_parts(spark, request, table):
+    from shopflow.plans import sales as plan_sales
+    folder = request.getfixturevalue(table)
+    report = plan_sales.sale_report_query(spark, folder, page=1, size=3).first()
+    assert report.total == plan_sales.hit_count_query(spark, folder).first().total
+    facets = {s.title: [(o.name, o.value) for o in s.options] for s in report.stats}
+    assert facets["gender"] == [(r.user_gender, r.hits) for r in sorted(
+        plan_sales.gender_breakdown_query(spark, folder).collect(), key=lambda r: (-r.hits, r.user_gender))]
+    assert facets["age"] == [(b, {r.band: r.hits for r in plan_sales.age_breakdown_query(spark, folder).collect()}[b])
+                             for b in ("under_20", "20_to_29", "30_plus")]
+    page = plan_sales.page_hits_query(spark, folder, page=1, size=3).collect()
+    assert [(d.order_id, d.order_detail_id) for d in report.detail] == [
+        (r.order_id, r.order_detail_id) for r in sorted(page, key=lambda r: r["rank"])]
+
+
+@pytest.mark.parametrize("table", ["small", "odd"])
+def test_search_requests_match_one_query_per_call(spark, request, table):
+    from shopflow.plans import reports as plan_reports, sales as plan_sales
+    from shopflow.sources.tables import read_report_requests
+    folder = request.getfixturevalue(table)
+    calls = {r.request_id: r for r in read_report_requests(spark, folder)
+             .where("endpoint = 'sale_detail'").collect()}
+    answers = plan_reports.serve_search_requests_query(spark, folder).collect()
+    assert {a.request_id for a in answers} == set(calls)
+    for a in answers:
+        c = calls[a.request_id]
+        if a.status != "ok":
+            assert a.total is None and a.hits is None
+            continue
+        ranked = plan_sales.rank_hits_query(spark, folder, day=c.req_date, keyword=c.keyword).collect()
+        lo, hi = (c.start_page - 1) * c.page_size, c.start_page * c.page_size
+        want = sorted((r["rank"], r.order_id, r.order_detail_id, r.score) for r in ranked if lo < r["rank"] <= hi)
+        assert a.total == len(ranked)
+        assert [(h["rank"], h.order_id, h.order_detail_id, h.score) for h in a.hits] == want
