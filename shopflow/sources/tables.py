@@ -65,3 +65,25 @@ def app_log_between(app_log: DataFrame, first_day: dt.date | None = None,
     if last_day is not None:
         out = out.where(F.col("recv_ts") < utc_day_start(last_day + dt.timedelta(days=1)))
     return out
+
+
+def read_users_jdbc(spark: SparkSession, url: str, table: str = "user_info",
+                    partition_column: str = "id", lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int = 8,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """The user dimension read straight from the order database over JDBC.
+
+    With bounds on the numeric ``partition_column`` the read is split into
+    ``num_partitions`` range queries run in parallel; column pruning and
+    filters on the result are pushed into those queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if lower_bound is not None and upper_bound is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions)))
+    users = reader.load()
+    return users.select(F.col("id").cast("long").alias("id"), "login_name", "user_level",
+                        F.col("birthday").cast("date").alias("birthday"), "gender")
