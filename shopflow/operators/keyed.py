@@ -63,24 +63,28 @@ def lower_median(df: DataFrame, column: str, buckets: int = 65536) -> int | None
     that bucket's distinct values are then ranked.  Work is two passes over
     the column; the driver receives one small histogram and one value.
     """
-    values = df.select(F.col(column).cast("long").alias("v")).where(F.col("v").isNotNull()).distinct()
-    bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds is None or not bounds["n"]:
+    values = (df.select(F.col(column).cast("long").alias("v")).where(F.col("v").isNotNull())
+              .distinct().persist())
+    try:
+        bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
+                            F.count(F.lit(1)).alias("n")).first()
+        if bounds is None or not bounds["n"]:
+            return None
+        lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
+        width = max(1, (hi - lo) // buckets + 1)
+        target = (n + 1) // 2  # 1-based position of the lower median
+        bucket = F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("long")
+        hist = values.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).orderBy("b").collect()
+        seen = 0
+        for row in hist:
+            if seen + row["c"] >= target:
+                inside = target - seen
+                chosen = values.where(bucket == F.lit(row["b"])).orderBy("v").offset(inside - 1).limit(1)
+                return chosen.first()["v"]
+            seen += row["c"]
         return None
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
-    width = max(1, (hi - lo) // buckets + 1)
-    target = (n + 1) // 2  # 1-based position of the lower median
-    hist = (values.groupBy(((F.col("v") - F.lit(lo)) / F.lit(width)).cast("long").alias("b"))
-            .agg(F.count(F.lit(1)).alias("c")).orderBy("b").collect())
-    seen = 0
-    for row in hist:
-        if seen + row["c"] >= target:
-            inside = target - seen
-            bucket_values = values.where(
-                ((F.col("v") - F.lit(lo)) / F.lit(width)).cast("long") == F.lit(row["b"]))
-            return bucket_values.orderBy("v").offset(inside - 1).limit(1).first()["v"]
-        seen += row["c"]
-    return None
+    finally:
+        values.unpersist()
 
 
 def running_max(df: DataFrame, order: str, value: str, out: str) -> DataFrame:

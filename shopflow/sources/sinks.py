@@ -59,7 +59,10 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
         rows = current.unionByName(batch)
     merged = pick_per_key(rows, keys, order, take).select(*batch.columns)
     write_partitions(merged, path, [partition_col])
-    return spark.read.parquet(path).join(touched, partition_col, "left_semi")
+    after = read_if_exists(spark, path)
+    if after is None:  # nothing stored yet and nothing new
+        return merged
+    return after.join(touched, partition_col, "left_semi")
 
 
 def live_rows(df: DataFrame) -> DataFrame:

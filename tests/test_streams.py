@@ -124,3 +124,23 @@ def test_current_tables_are_idempotent(spark, small, scratch):
     order_plans.apply_order_changes(spark, small, path)
     after = spark_rows(order_plans.read_current_orders(spark, path))
     assert before == after == spark_rows(changes.order_current_state(read_binlog(spark, small)))
+
+
+def test_streams_accept_batches_without_their_rows(spark, scratch):
+    from shopflow.operators.alerts import alerts_from_events
+    from shopflow.streaming import alerts as alert_jobs
+    from tests.builders import app_log, at, event_body, launch_body
+
+    # Made-up messages: the first chunk holds launches only, the second the coupon events.
+    rows = ([(i, at(i), launch_body("d")) for i in range(4)]
+            + [(10 + i, at(10 * i), event_body("m1", f"u{i}", "coupon")) for i in range(4)])
+    df = app_log(spark, rows)
+    source = stage_replay(df, ["log_offset"], f"{scratch}/input", 2)
+    run_to_end(alert_jobs.coupon_alert_stream(spark, source, f"{scratch}/alerts", f"{scratch}/ckpt-a",
+                                              AVAILABLE_NOW))
+    want = alerts.alerts_per_minute(alerts_from_events(logs.parse_events(df)))
+    assert want.count() > 0
+    assert spark_rows(alert_jobs.read_alert_table(spark, f"{scratch}/alerts")) == spark_rows(want)
+    events_only = f"{scratch}/events-input"
+    stage_replay(df.where(F.col("log_offset") >= 10), ["log_offset"], events_only, 2)
+    run_to_end(act_jobs.dau_stream(spark, events_only, f"{scratch}/dau", f"{scratch}/ckpt-d", AVAILABLE_NOW))
