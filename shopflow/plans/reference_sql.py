@@ -464,6 +464,17 @@ SELECT mid || ':' || CAST(minute AS VARCHAR) AS id, mid, minute, ts, uids, item_
          row_number() OVER (PARTITION BY mid, ts // 60000 ORDER BY ts DESC) AS rn FROM alerts)
 WHERE rn = 1"""
 
+DAU_HOURLY_SQL = f"""WITH {FIRST_LAUNCHES_CTE}
+SELECT log_date, log_hour, count(*) AS dau FROM first_launches GROUP BY log_date, log_hour"""
+
+GMV_HOURLY_SQL = f"""WITH {ORDERS_CTE}
+SELECT create_date, create_hour, count(*) AS orders,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS order_amount
+FROM orders WHERE create_date IS NOT NULL GROUP BY create_date, create_hour"""
+
+SALE_DOCUMENTS_SQL = f"""WITH {LINES_CTE}
+SELECT order_id || ':' || order_detail_id AS id, {SALE_COLUMNS} FROM sales"""
+
 SQL_BY_QUERY = {
     "parse_launches": PARSE_LAUNCHES_SQL,
     "parse_events": PARSE_EVENTS_SQL,
@@ -513,6 +524,9 @@ SQL_BY_QUERY = {
     "coupon_alerts": COUPON_ALERTS_SQL,
     "alerts_per_minute": ALERTS_PER_MINUTE_SQL,
     "coupon_alert_stream": ALERTS_PER_MINUTE_SQL,
+    "dau_hourly_stream": DAU_HOURLY_SQL,
+    "gmv_hourly_stream": GMV_HOURLY_SQL,
+    "sale_detail_stream": SALE_DOCUMENTS_SQL,
 }
 
 
