@@ -89,3 +89,21 @@ KEY_BUCKETS = 64
 def with_key_bucket(df: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Add ``bucket``, a hash partition of ``key``, for keyed tables without a day column."""
     return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+
+
+def append_documents(df: DataFrame, path: str, day_col: str) -> None:
+    """Append documents without ids, partitioned by day; repeated documents are all kept."""
+    df.write.mode("append").partitionBy(day_col).parquet(path)
+
+
+def read_day(spark: SparkSession, path: str, day, day_col: str, keys: list[str] | None = None,
+             order: list[str] | None = None) -> DataFrame:
+    """The live rows of one day of a stored table; the day filter prunes to one partition.
+
+    With ``keys`` and ``order`` the latest row per key wins, for tables whose
+    writers may have stored a key more than once.
+    """
+    rows = live_rows(spark.read.parquet(path).where(F.col(day_col) == F.lit(day)))
+    if keys and order:
+        rows = pick_per_key(rows, keys, order, take="max")
+    return rows

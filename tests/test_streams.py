@@ -144,3 +144,27 @@ def test_streams_accept_batches_without_their_rows(spark, scratch):
     events_only = f"{scratch}/events-input"
     stage_replay(df.where(F.col("log_offset") >= 10), ["log_offset"], events_only, 2)
     run_to_end(act_jobs.dau_stream(spark, events_only, f"{scratch}/dau", f"{scratch}/ckpt-d", AVAILABLE_NOW))
+
+
+def test_sinks_round_trip(spark, scratch):
+    import datetime as dt
+
+    from shopflow.sources.sinks import append_documents, read_day, upsert_partitions
+
+    # Made-up documents for the test.
+    first = spark.createDataFrame([("a", dt.date(2024, 6, 1), 1, "x"), ("b", dt.date(2024, 6, 1), 1, "y"),
+                                   ("c", dt.date(2024, 6, 2), 1, "z")], "id string, day date, v long, s string")
+    later = spark.createDataFrame([("a", dt.date(2024, 6, 1), 2, "x2"), ("b", dt.date(2024, 6, 1), 0, "old")],
+                                  "id string, day date, v long, s string")
+    table = f"{scratch}/docs"
+    upsert_partitions(first, table, ["id"], "day", ["v"])
+    upsert_partitions(later, table, ["id"], "day", ["v"])
+    upsert_partitions(later, table, ["id"], "day", ["v"])
+    got = sorted(tuple(r) for r in read_day(spark, table, dt.date(2024, 6, 1), "day").select("id", "v", "s").collect())
+    assert got == [("a", 2, "x2"), ("b", 1, "y")]
+    assert read_day(spark, table, dt.date(2024, 6, 2), "day").count() == 1
+    log = f"{scratch}/log"
+    append_documents(first, log, "day")
+    append_documents(first, log, "day")
+    assert read_day(spark, log, dt.date(2024, 6, 1), "day").count() == 4
+    assert read_day(spark, log, dt.date(2024, 6, 1), "day", ["id"], ["v"]).count() == 2
