@@ -55,9 +55,10 @@ def test_profiles_match_brute_force(spark):
             body.pop("eventId")
         rows.append((i, at(rng.randint(0, 1800)), json.dumps(body)))
     rows.append(rows[5])  # a stored copy of a message
-    events = logs.parse_events(app_log(spark, rows))
+    table = app_log(spark, rows)
+    events = logs.parse_events(table)
     got = {(r.mid, r.window_start): (r.uids, r.item_ids, r.events, r.clicked)
-           for r in alerts.device_profiles(events).collect()}
+           for r in alerts.device_profiles(logs.parse_events(table, dedupe=False)).collect()}
     evs = [r for r in events.collect()]
     expect = {}
     for e in evs:

@@ -48,7 +48,7 @@ def test_window_fan_out_is_not_shuffled(spark, small):
     plan = formatted_plan(alerts.device_profiles_query(spark, small))
     physical = plan.split("\n\n")[0]
     generate_at = physical.index("Generate")
-    # Only the pane aggregate, the copy removal and the pane routing shuffle; the
-    # fan-out (the last Generate) is followed by aggregation without an Exchange.
-    assert physical.count("Exchange") == 3
+    # Only the pane aggregate and the pane routing shuffle (copies collapse inside
+    # the panes); the fan-out is followed by aggregation without an Exchange.
+    assert physical.count("Exchange") == 2
     assert "Exchange" not in physical[:generate_at]
