@@ -406,7 +406,7 @@ LEFT JOIN gmv ON gmv.create_date = c.d"""
 SERVE_HOUR_REQUESTS_SQL = f"""WITH {FIRST_LAUNCHES_CTE}, {ORDERS_CTE.lstrip()},
 calls AS (
   SELECT request_id, metric, {VALID_REQ_DATE} AS d FROM report_requests WHERE endpoint = 'realtime-hour'),
-judged AS (
+classified AS (
   SELECT *, CASE WHEN d IS NULL THEN 'bad_date'
                  WHEN metric IS NULL OR metric NOT IN ('dau', 'order_amount') THEN 'bad_metric'
                  ELSE 'ok' END AS status FROM calls),
@@ -420,12 +420,12 @@ answered AS (
   SELECT j.request_id, 'ok' AS status, h.hour,
          max(h.v) FILTER (WHERE h.day = j.d) AS today,
          max(h.v) FILTER (WHERE h.day = j.d - INTERVAL 1 DAY) AS yesterday
-  FROM judged j JOIN hourly h ON h.metric = j.metric AND h.day IN (j.d, CAST(j.d - INTERVAL 1 DAY AS DATE))
+  FROM classified j JOIN hourly h ON h.metric = j.metric AND h.day IN (j.d, CAST(j.d - INTERVAL 1 DAY AS DATE))
   WHERE j.status = 'ok'
   GROUP BY j.request_id, h.hour)
 SELECT * FROM answered
 UNION ALL
-SELECT request_id, status, NULL, NULL, NULL FROM judged WHERE status <> 'ok'"""
+SELECT request_id, status, NULL, NULL, NULL FROM classified WHERE status <> 'ok'"""
 
 # ---------------------------------------------------------------- alerts
 
