@@ -1,48 +1,35 @@
 """Account and device rings: connected components of the device-account graph.
 
 Nodes are devices and accounts; every log row naming both links them.  A
-ring is a connected component, labelled by its smallest device id.  Labels
-spread by alternating min-label steps over the edge table (device to
-account, account to device) until no account label changes; every round is
-a pair of joins and grouped minimums, checkpointed to cut the lineage.
+ring is a connected component, labelled by its smallest device id.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.session import checkpoint_root
+from shopflow.operators.components import connected_components
+from shopflow.session import materialize
+
+DEVICE, ACCOUNT = "0", "1"
 
 
 def device_account_edges(*tables: DataFrame) -> DataFrame:
     """Distinct (mid, uid) pairs with both present, from any tables having those columns."""
-    edges = None
-    for t in tables:
-        part = t.select("mid", "uid").where(F.col("mid").isNotNull() & F.col("uid").isNotNull())
-        edges = part if edges is None else edges.unionByName(part)
-    return edges.distinct()
+    parts = [t.select("mid", "uid").dropna() for t in tables]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def account_device_rings(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def account_device_rings(edges: DataFrame) -> DataFrame:
     """Ring of every account: smallest device id of its component and the component's sizes."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.groupBy("uid").agg(F.min("mid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        devices = (edges.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("label")))
-        refreshed = (edges.join(devices, "mid").groupBy("uid").agg(F.min("label").alias("label"))
-                     .checkpoint())
-        changed = (refreshed.alias("n").join(labels.alias("o"), "uid")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = refreshed
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("ring labels did not settle")
-    device_labels = edges.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("label"))
-    ring_devices = device_labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_devices"))
-    ring_accounts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_accounts"))
-    return (labels.join(ring_devices, "label").join(ring_accounts, "label")
-            .select("uid", F.col("label").alias("ring_id"),
-                    F.col("ring_devices").cast("long"), F.col("ring_accounts").cast("long")))
+    # The prefix keeps devices and accounts apart and makes every device smaller than any account.
+    nodes = connected_components(edges.select(F.concat(F.lit(DEVICE), "mid"), F.concat(F.lit(ACCOUNT), "uid")))
+    members = materialize(nodes.select(
+        F.substring("component", 2, 2**31 - 1).alias("ring_id"), F.substring("node", 2, 2**31 - 1).alias("uid"),
+        F.col("node").startswith(ACCOUNT).alias("is_account")), "ring-members")
+    sizes = members.groupBy("ring_id").agg(
+        F.count_if(~F.col("is_account")).alias("ring_devices"), F.count_if("is_account").alias("ring_accounts"))
+    return members.where("is_account").join(sizes, "ring_id").select("uid", "ring_id", "ring_devices", "ring_accounts")

@@ -241,3 +241,14 @@ def test_search_requests_match_one_query_per_call(spark, request, table):
         want = sorted((r["rank"], r.order_id, r.order_detail_id, r.score) for r in ranked if lo < r["rank"] <= hi)
         assert a.total == len(ranked)
         assert [(h["rank"], h.order_id, h.order_detail_id, h.score) for h in a.hits] == want
+
+
+def test_long_chain_of_devices_is_one_ring(spark):
+    """Accounts that each used two neighbouring devices link thousands of devices into one ring."""
+    n = 3000
+    step = spark.range(n).select(F.format_string("m%05d", "id").alias("mid"), F.col("id").cast("string").alias("uid"))
+    shifted = spark.range(n - 1).select(F.format_string("m%05d", F.col("id") + 1).alias("mid"),
+                                        F.col("id").cast("string").alias("uid"))
+    rows = rings.account_device_rings(rings.device_account_edges(step, shifted)).collect()
+    assert len(rows) == n
+    assert {tuple(r)[1:] for r in rows} == {("m00000", n, n)}
