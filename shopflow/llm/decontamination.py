@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.columns import bind, covered_positions, lower_ascii, materialize
+from shopflow.llm.columns import bind, covered_positions, lower_ascii
+from shopflow.session import materialize
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_CHARS = 100_000_000
