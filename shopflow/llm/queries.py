@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, line_dedup, packing, quality
+from shopflow.llm import decontamination, line_dedup, packing, quality, similarity_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,8 @@ def packing_query(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer_path(), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def similarity_join_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shingle count and near-duplicate component."""
+    return similarity_join.link_documents(_table(spark, folder, "documents"))
