@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, line_dedup, packing, quality, similarity_join
+from shopflow.llm import decontamination, license_scan, line_dedup, packing, quality, similarity_join, url_filters, warc
+from shopflow.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +19,29 @@ def _tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+# A small list in which entries of both verdicts overlap.
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
+BLOCKED_URLS = ("net/", "example.com/de/")
+
+
+def url_filters_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, and the verdict of the URL lists on it."""
+    judged = url_filters.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), ALLOWED_URLS, BLOCKED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_scan_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that every document's text or lines state."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def warc_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the archives written from all pages, as read back from them."""
+    path = new_work_dir(spark, "warc")
+    warc.write_archives(_table(spark, folder, "pages"), path, date="2024-06-01T00:00:00Z")
+    return warc.read_archives(spark, path)
+
+
 def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     return quality.judge_documents(_table(spark, folder, "documents"))
