@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, license_scan, line_dedup, packing, quality, similarity_join, url_filters, warc
+from shopflow.llm import (
+    decontamination, license_scan, line_dedup, packing, quality, similarity_join, token_files, url_filters, warc)
 from shopflow.session import new_work_dir
 
 
@@ -74,3 +75,10 @@ def packing_query(spark: SparkSession, folder: str) -> DataFrame:
 def similarity_join_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and near-duplicate component."""
     return similarity_join.link_documents(_table(spark, folder, "documents"))
+
+
+def token_files_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of every document's ids, as read back from the token files."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer_path(), end_id=1)
+    return token_files.read_token_files(spark, path)
