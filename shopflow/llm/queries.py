@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import (
-    decontamination, license_scan, line_dedup, packing, quality, similarity_join, token_files, url_filters, warc)
+    decontamination, license_scan, line_dedup, packing, passage_dedup, quality, similarity_join, token_files,
+    url_filters, warc)
 from shopflow.session import new_work_dir
 
 
@@ -82,3 +83,8 @@ def token_files_query(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer_path(), end_id=1)
     return token_files.read_token_files(spark, path)
+
+
+def passage_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of fifty words or more that a document shares with an earlier one."""
+    return passage_dedup.find_passages(_table(spark, folder, "documents"))
