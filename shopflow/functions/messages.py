@@ -4,9 +4,9 @@ App messages are JSON objects.  Every field is read as text: a JSON number
 keeps its decimal text (``17`` becomes ``"17"``), a nested object becomes its
 JSON text and a JSON null becomes SQL NULL.  Field names match exactly.
 
-The parser reads each body once.  A corrupt-record column records bodies that
-are not a JSON object (empty, truncated, plain text, arrays, scalars), so the
-same parse both types the fields and classifies the message.
+The parser reads each body once, as a field of a wrapping object with a closing
+mark after it.  Spark stops at the end of the first JSON value, so only the mark
+shows that nothing but the object was in the body.
 """
 
 from __future__ import annotations
@@ -39,13 +39,15 @@ EVENT_FIELDS = [
     ("itemId", "item_id"),
 ]
 
+END_MARK = "end_of_body"
+
 _BODY_FIELDS = ["logType", "mid", "uid", "appId", "area", "os", "channel", "version",
                 "eventId", "pageId", "nextPageId", "itemId"]
 
-MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in _BODY_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
-)
+MESSAGE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in _BODY_FIELDS])
+WRAPPED_SCHEMA = T.StructType([
+    T.StructField("body", MESSAGE_SCHEMA), T.StructField(END_MARK, T.IntegerType()),
+    T.StructField(CORRUPT_FIELD, T.StringType())])
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -64,10 +66,15 @@ def trimmed(body: Column | str) -> Column:
 
 
 def parse_body(body: Column | str) -> Column:
-    """Struct of the declared message fields; null or corrupt when not a JSON object."""
-    return F.from_json(trimmed(body), MESSAGE_SCHEMA, JSON_OPTIONS)
+    """Struct of the declared message fields; null when the body is not one JSON object."""
+    text = trimmed(body)
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit(f',"{END_MARK}":1}}'))
+    parsed = F.from_json(wrapped, WRAPPED_SCHEMA, JSON_OPTIONS)
+    # The lambda keeps the parse from being repeated for each field that is looked at.
+    return F.transform(F.array(parsed), lambda p: F.when(
+        text.startswith("{") & ~text.contains(END_MARK) & p[CORRUPT_FIELD].isNull() & (p[END_MARK] == 1), p["body"]))[0]
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed body came from a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    return parsed.isNotNull()

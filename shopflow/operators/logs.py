@@ -83,26 +83,29 @@ def log_rejects(app_log: DataFrame) -> DataFrame:
 
 
 def _variant_stamp(body: Column | str, ts_ms: Column) -> Column:
-    fields = F.from_json(trimmed(body), "map<string,variant>", JSON_OPTIONS)
-    kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
-    stamp = F.create_map(F.lit("ts"), F.parse_json(ts_ms.cast("string")))
-    return F.to_json(F.map_concat(kept, stamp))
+    """The body rebuilt from its fields; of repeated names the last counts, and any ts is replaced."""
+    fields = F.map_entries(F.from_json(trimmed(body), "map<string,variant>", JSON_OPTIONS))
+    kept = F.transform(F.array(fields), lambda entries: F.filter(entries, lambda e, i: (e["key"] != "ts") & ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"])))[0]
+    stamp = F.struct(F.lit("ts").alias("key"), F.parse_json(ts_ms.cast("string")).alias("value"))
+    return F.to_json(F.map_from_entries(F.concat(kept, F.array(stamp))))
 
 
 def stamped_body(body: Column | str, ts_ms: Column, valid: Column | None = None) -> Column:
     """The body object with ``ts`` set to ``ts_ms``; every other field keeps its JSON type.
 
     Null when the body is not a JSON object.  A body whose text has no
-    ``"ts"`` anywhere cannot hold a top-level ts, so the stamp is appended to
+    ``"ts"`` or escaped letter cannot hold a top-level ts, so the stamp is appended to
     its text; other bodies are parsed as variants, so numbers stay numbers
     and nested objects stay objects when ts is replaced.  ``valid`` is the
     caller's object check, when it already parsed the body.
     """
-    text = trimmed(body)
+    # Line breaks can only stand between JSON tokens; a stamped message is one line.
+    text = F.translate(trimmed(body), "\r\n", "  ")
     if valid is None:
         valid = is_json_object(parse_body(body))
     stamp = ts_ms.cast("string")
-    plain = ~text.contains('"ts"') & text.endswith("}")
+    plain = ~text.contains('"ts"') & ~text.contains("\\u")
     empty = text.rlike(r"^\{\s*\}$")
     appended = F.concat(text.substr(F.lit(1), F.length(text) - 1), F.lit(',"ts":'), stamp, F.lit("}"))
     return (F.when(~valid, F.lit(None).cast("string"))

@@ -70,11 +70,11 @@ def unmatched_order_lines(orders: DataFrame, lines: DataFrame,
     li = lines.select(F.col("id").alias("order_detail_id"), "order_id",
                       F.col("ingest_ts").alias("line_ingest_ts"))
     joined = li.join(o, F.col("order_id") == F.col("_oid"), "left")
-    gap = (_gap_micros("line_ingest_ts", "_order_ts") / F.lit(1000)).cast("long")
-    bound_ms = within_minutes * 60 * 1000
+    gap = _gap_micros("line_ingest_ts", "_order_ts")
+    bound = within_minutes * 60 * 1_000_000
     # Orders are unique per id, so each line meets at most one order.
-    return (joined.withColumn("gap_ms", gap)
-            .where(F.col("_oid").isNull() | (F.col("gap_ms") > F.lit(bound_ms)))
+    return (joined.where(F.col("_oid").isNull() | (gap > F.lit(bound)))
+            .withColumn("gap_ms", (gap / F.lit(1000)).cast("long"))
             .select("order_detail_id", "order_id", "line_ingest_ts",
                     F.when(F.col("_oid").isNull(), F.lit("no_order"))
                     .otherwise(F.lit("outside_window")).alias("reason"),

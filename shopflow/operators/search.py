@@ -175,7 +175,7 @@ def serve_search_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
     from shopflow.functions.dates import parse_exact_date
 
     day = parse_exact_date("req_date")
-    page, size = F.col("start_page"), F.col("page_size")
+    page, size = F.col("start_page").cast("long"), F.col("page_size").cast("long")
     calls = (requests.where(F.col("endpoint") == F.lit("sale_detail"))
              .select("request_id", day.alias("dt"), "keyword", page.alias("page"), size.alias("size"),
                      F.when(day.isNull(), F.lit("bad_date"))

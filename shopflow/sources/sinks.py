@@ -65,6 +65,21 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
     return after.join(touched, partition_col, "left_semi")
 
 
+def drop_stored(rows: DataFrame, path: str, keys: list[str], group_col: str, batch_id: int) -> DataFrame:
+    """The distinct ``rows`` whose keys no other batch has stored at ``path``.
+
+    The table is partitioned by ``group_col`` and ``batch_id``.  Only the groups in ``rows`` are
+    read, so ``group_col`` should have few values per batch, such as a log file or a key range.
+    """
+    rows = rows.distinct()
+    stored = read_if_exists(rows.sparkSession, path)
+    if stored is None:
+        return rows
+    groups = [row[0] for row in rows.select(group_col).distinct().collect()]
+    earlier = stored.where(F.col(group_col).isin(groups) & (F.col("batch_id") != batch_id)).select(*keys)
+    return rows.join(earlier, keys, "left_anti")
+
+
 def live_rows(df: DataFrame) -> DataFrame:
     """Rows that are not tombstones."""
     if DELETED in df.columns:
