@@ -11,7 +11,7 @@ rewriting.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.keyed import pick_per_key
@@ -30,19 +30,36 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Replace the partitions present in ``df`` and leave the others alone."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions present in ``df`` and leave the others alone.
+
+    Rows are first grouped by partition, so a small partition gets one file and a large one several
+    files of an even size, however many tasks computed the rows.
+    """
+    grouped = df.hint("rebalance", *[F.col(c) for c in partition_cols])
+    (grouped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def distinct_values(df: DataFrame, column: str) -> list:
+    """The values of a partition column, which has few of them in one batch."""
+    return [row[0] for row in df.select(column).distinct().collect()]
+
+
+def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """The rows of the named partitions; literal values let the scan skip all others."""
+    known = F.col(column).isin([value for value in values if value is not None])
+    return df.where(known | F.col(column).isNull() if None in values else known)
+
+
 def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_col: str,
                       order: list[str], take: str = "max") -> DataFrame:
     """Merge ``batch`` into the table at ``path``; one row per key survives.
 
     The winner per key is the row with the largest (``take="max"``) or
     smallest ``order`` among the stored rows of the touched partitions and
-    the new rows.  Rows with ``_deleted`` true are kept as tombstones so a
-    partition can lose its last live row; readers drop them.
+    the new rows.  A key must always have the same partition; ``upsert_moving``
+    serves keys that change theirs.  Rows with ``_deleted`` true are kept as
+    tombstones so a partition can lose its last live row; readers drop them.
 
     The merge reads the partitions it rewrites in the same job: dynamic
     partition overwrite stages the new files and replaces the old folders
@@ -51,18 +68,49 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
     it was.  Returns the touched partitions as stored after the write.
     """
     spark = batch.sparkSession
-    stored = read_if_exists(spark, path)
-    touched = batch.select(partition_col).distinct()
-    rows = batch
-    if stored is not None:
-        current = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
-        rows = current.unionByName(batch)
-    merged = pick_per_key(rows, keys, order, take).select(*batch.columns)
-    write_partitions(merged, path, [partition_col])
+    rows = batch = batch.persist()
+    try:
+        touched = distinct_values(batch, partition_col)
+        stored = read_if_exists(spark, path)
+        if stored is not None:
+            rows = in_partitions(stored, partition_col, touched).select(*batch.columns).unionByName(batch)
+        merged = pick_per_key(rows, keys, order, take).select(*batch.columns)
+        write_partitions(merged, path, [partition_col])
+    finally:
+        batch.unpersist()
+    after = read_if_exists(spark, path)
+    return merged if after is None else in_partitions(after, partition_col, touched)
+
+
+def upsert_moving(batch: DataFrame, path: str, keys: list[str], partition_col: str,
+                  order: list[str]) -> DataFrame:
+    """Merge ``batch`` into a table whose keys can move from one partition to another.
+
+    The row with the largest ``order`` is the live one of its key.  Where the key was stored in other
+    partitions, its rows there stay as tombstones (``_deleted`` true), which tell a replayed batch
+    that those partitions are touched as well.  They are found in the key columns of the stored table, the only
+    columns read of partitions that are not touched.  Returns the touched partitions, tombstones included.
+    """
+    spark = batch.sparkSession
+    if DELETED not in batch.columns:
+        batch = batch.withColumn(DELETED, F.lit(False))
+    rows = batch = batch.persist()
+    try:
+        touched = distinct_values(batch, partition_col)
+        stored = read_if_exists(spark, path)
+        if stored is not None:
+            held = stored.select(*keys, partition_col).join(batch.select(*keys), keys, "left_semi")
+            touched = list({*touched, *distinct_values(held, partition_col)})
+            rows = in_partitions(stored, partition_col, touched).select(*batch.columns).unionByName(batch)
+        version = F.struct(*order, partition_col)
+        newest = F.max(version).over(Window.partitionBy(*keys))
+        merged = (pick_per_key(rows, [*keys, partition_col], order, "max")
+                  .withColumn(DELETED, F.col(DELETED) | ~version.eqNullSafe(newest)).select(*batch.columns))
+        write_partitions(merged, path, [partition_col])
+    finally:
+        batch.unpersist()
     after = read_if_exists(spark, path)
-    if after is None:  # nothing stored yet and nothing new
-        return merged
-    return after.join(touched, partition_col, "left_semi")
+    return merged if after is None else in_partitions(after, partition_col, touched)
 
 
 def drop_stored(rows: DataFrame, path: str, keys: list[str], group_col: str, batch_id: int) -> DataFrame:
@@ -75,8 +123,8 @@ def drop_stored(rows: DataFrame, path: str, keys: list[str], group_col: str, bat
     stored = read_if_exists(rows.sparkSession, path)
     if stored is None:
         return rows
-    groups = [row[0] for row in rows.select(group_col).distinct().collect()]
-    earlier = stored.where(F.col(group_col).isin(groups) & (F.col("batch_id") != batch_id)).select(*keys)
+    groups = distinct_values(rows, group_col)
+    earlier = in_partitions(stored, group_col, groups).where(F.col("batch_id") != batch_id).select(*keys)
     return rows.join(earlier, keys, "left_anti")
 
 
