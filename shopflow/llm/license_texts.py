@@ -1,4 +1,9 @@
-"""Published licence texts and common licence notices, by SPDX identifier."""
+"""Published licence texts and common licence notices, by SPDX identifier.
+
+The longer texts are files in ``licenses``, named by identifier.
+"""
+
+from importlib.resources import files
 
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -51,6 +56,43 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _published_texts() -> list[tuple[str, str]]:
+    """The texts kept as files, also without the appendix that tells how to apply them."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licenses").iterdir(), key=lambda file: file.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_TERMS_END)
+        found += [(name, text), *([(name, terms + end), (name, terms)] if end else [])]
+    return found
+
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+_NAMES = [
+    ("MIT", "the MIT License"), ("ISC", "the ISC License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"), ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("Apache-2.0", "the Apache License, Version 2.0"), ("Apache-2.0", "the Apache License 2.0"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"), ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("GPL-2.0-only", "the GNU General Public License, version 2"),
+    ("GPL-3.0-only", "the GNU General Public License, version 3"),
+    ("LGPL-2.1-only", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0-only", "the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0-only", "the GNU Affero General Public License, version 3"),
+    ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "CC0 1.0 Universal"),
+    *[(f"CC-{short}-4.0", name) for short, long in _CREATIVE_COMMONS.items()
+      for name in (f"CC {short} 4.0", f"a Creative Commons {long} 4.0 International License",
+                   f"the Creative Commons {long} 4.0 International License")],
+]
+
+_NOTICES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}."]
+
 LICENSE_TEXTS = [
     ("MIT", _PERMISSION),
     ("MIT", "MIT License\n" + _PERMISSION),
@@ -62,10 +104,6 @@ LICENSE_TEXTS = [
     ("BSD-2-Clause", "BSD 2-Clause License\n" + _REDISTRIBUTION + _DISCLAIMER),
     ("BSD-3-Clause", _REDISTRIBUTION + _ENDORSEMENT + _DISCLAIMER),
     ("BSD-3-Clause", "BSD 3-Clause License\n" + _REDISTRIBUTION + _ENDORSEMENT + _DISCLAIMER),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *_published_texts(),
+    *[(license_id, notice.format(name)) for license_id, name in _NAMES for notice in _NOTICES],
 ]
