@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import (
-    decontamination, license_scan, line_dedup, packing, passage_dedup, quality, similarity_join, token_files,
-    url_filters, warc)
+    decontamination, embedding_dedup, license_scan, line_dedup, packing, passage_dedup, quality, similarity_join,
+    token_files, url_filters, warc)
 from shopflow.session import new_work_dir
 
 
@@ -88,3 +88,9 @@ def token_files_query(spark: SparkSession, folder: str) -> DataFrame:
 def passage_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of fifty words or more that a document shares with an earlier one."""
     return passage_dedup.find_passages(_table(spark, folder, "documents"))
+
+
+def embedding_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near duplicates, its component, and whether it is the one to keep of it."""
+    linked = embedding_dedup.link_vectors(_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
