@@ -73,12 +73,12 @@ def flatten_changes(binlog: DataFrame) -> DataFrame:
             .distinct())
 
 
-def change_messages(binlog: DataFrame) -> DataFrame:
-    """Payloads of kept inserts with their topic, one row per row image."""
-    return (explode_images(inserts_kept(binlog), "table_name")
+def change_messages(binlog: DataFrame, *keep: str) -> DataFrame:
+    """Payloads of kept inserts with their topic, one row per row image, and the entry's columns ``keep``."""
+    return (explode_images(inserts_kept(binlog), *{"table_name", *keep})
             .select(_topic_of(F.col("table_name")).alias("topic"), *ENTRY_KEY,
                     F.col("row_index").cast("int").alias("row_index"),
-                    image_payload("image").alias("payload"))
+                    image_payload("image").alias("payload"), *keep)
             .distinct())
 
 
@@ -102,9 +102,16 @@ def _non_empty(c: F.Column) -> F.Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
+def inserted_images(changes: DataFrame, table: str) -> DataFrame:
+    """Inserted row images of one table, from change entries or from images that have their map ``m`` already."""
+    if "m" in changes.columns:
+        return changes.where(F.col("table_name") == F.lit(table))
+    return table_images(inserts_kept(changes), table, ["INSERT"], "arrival_ts")
+
+
 def order_inserts(binlog: DataFrame) -> DataFrame:
     """Inserted order images as text fields with entry position and ingest time."""
-    imgs = table_images(inserts_kept(binlog), "order_info", ["INSERT"], "arrival_ts")
+    imgs = inserted_images(binlog, "order_info")
     return imgs.select(*IMAGE_KEY, F.col("arrival_ts").alias("ingest_ts"),
                        *_fields(F.col("m"), ORDER_FIELDS))
 
@@ -158,7 +165,7 @@ def order_rejects(binlog: DataFrame) -> DataFrame:
 
 def typed_order_lines(binlog: DataFrame) -> DataFrame:
     """Inserted order-line images with a non-empty id, typed, with version columns."""
-    imgs = table_images(inserts_kept(binlog), "order_detail", ["INSERT"], "arrival_ts")
+    imgs = inserted_images(binlog, "order_detail")
     m = F.col("m")
     sku_num = m["sku_num"]
     return imgs.select(

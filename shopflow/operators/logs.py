@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.messages import (
     EVENT_FIELDS,
-    JSON_OPTIONS,
     LAUNCH_FIELDS,
     is_json_object,
+    object_members,
     parse_body,
     trimmed,
 )
@@ -82,36 +82,30 @@ def log_rejects(app_log: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _variant_stamp(body: Column | str, ts_ms: Column) -> Column:
-    """The body rebuilt from its fields; of repeated names the last counts, and any ts is replaced."""
-    fields = F.map_entries(F.from_json(trimmed(body), "map<string,variant>", JSON_OPTIONS))
-    kept = F.transform(F.array(fields), lambda entries: F.filter(entries, lambda e, i: (e["key"] != "ts") & ~F.exists(
-        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"])))[0]
-    stamp = F.struct(F.lit("ts").alias("key"), F.parse_json(ts_ms.cast("string")).alias("value"))
-    return F.to_json(F.map_from_entries(F.concat(kept, F.array(stamp))))
+# The name ts, whose letters may be written as escapes.
+TS_MEMBER = r'^"(?:t|\\u0074)(?:s|\\u0073)"\s*:'
 
 
 def stamped_body(body: Column | str, ts_ms: Column, valid: Column | None = None) -> Column:
-    """The body object with ``ts`` set to ``ts_ms``; every other field keeps its JSON type.
+    """The body object with ``ts`` set to ``ts_ms``; all other fields stay exactly as they were written.
 
     Null when the body is not a JSON object.  A body whose text has no
     ``"ts"`` or escaped letter cannot hold a top-level ts, so the stamp is appended to
-    its text; other bodies are parsed as variants, so numbers stay numbers
-    and nested objects stay objects when ts is replaced.  ``valid`` is the
+    its text; from other bodies the outermost ts is taken out first.  ``valid`` is the
     caller's object check, when it already parsed the body.
     """
     # Line breaks can only stand between JSON tokens; a stamped message is one line.
     text = F.translate(trimmed(body), "\r\n", "  ")
     if valid is None:
         valid = is_json_object(parse_body(body))
-    stamp = ts_ms.cast("string")
+    stamp = F.concat(F.lit('"ts":'), ts_ms.cast("string"), F.lit("}"))
     plain = ~text.contains('"ts"') & ~text.contains("\\u")
     empty = text.rlike(r"^\{\s*\}$")
-    appended = F.concat(text.substr(F.lit(1), F.length(text) - 1), F.lit(',"ts":'), stamp, F.lit("}"))
+    others = F.filter(object_members(text), lambda member: ~member.rlike(TS_MEMBER))
     return (F.when(~valid, F.lit(None).cast("string"))
-            .when(plain & empty, F.concat(F.lit('{"ts":'), stamp, F.lit("}")))
-            .when(plain, appended)
-            .otherwise(_variant_stamp(body, ts_ms)))
+            .when(empty, F.concat(F.lit("{"), stamp))
+            .when(plain, F.concat(text.substr(F.lit(1), F.length(text) - 1), F.lit(","), stamp))
+            .otherwise(F.concat(F.lit("{"), F.concat_ws(",", F.concat(others, F.array(stamp))))))
 
 
 def stamp_logs(app_log: DataFrame, dedupe: bool = True) -> DataFrame:

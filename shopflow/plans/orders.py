@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import changes, revenue
+from shopflow.operators import changes, funnel, payments, profiles, revenue
 from shopflow.operators.keyed import pick_per_key
+from shopflow.operators.logs import parse_events, parse_launches
 from shopflow.session import new_work_dir
 from shopflow.sources.sinks import upsert_partitions, with_key_bucket
-from shopflow.sources.tables import read_binlog
+from shopflow.sources.tables import read_app_log, read_binlog, read_user_info
 
 DEFAULT_DAY = dt.date(2024, 6, 10)
 
@@ -109,3 +110,25 @@ def user_dim_current_query(spark: SparkSession, folder: str, path: str | None =
 
 def parse_order_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     return changes.parse_order_lines(read_binlog(spark, folder))
+
+
+def user_history_query(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Apply all user changes to the history table under ``path`` and read its versions back."""
+    target = path or new_work_dir(spark, "user-history")
+    profiles.merge_history(changes.user_changes(read_binlog(spark, folder)), target)
+    return profiles.read_history(spark, target)
+
+
+def level_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.level_revenue(orders(spark, folder), user_history_query(spark, folder), read_user_info(spark, folder))
+
+
+def payment_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
+    binlog = read_binlog(spark, folder)
+    return payments.reconcile_payments(payments.payments(binlog), changes.order_current_state(binlog))
+
+
+def purchase_funnel_query(spark: SparkSession, folder: str) -> DataFrame:
+    app_log = read_app_log(spark, folder)
+    steps = funnel.funnel_steps(parse_launches(app_log, dedupe=False), parse_events(app_log, dedupe=False), orders(spark, folder))
+    return funnel.purchase_funnel(steps)

@@ -475,6 +475,93 @@ FROM orders WHERE create_date IS NOT NULL GROUP BY create_date, create_hour"""
 SALE_DOCUMENTS_SQL = f"""WITH {LINES_CTE}
 SELECT order_id || ':' || order_detail_id AS id, {SALE_COLUMNS} FROM sales"""
 
+SHOP_DAY_BOARD_SQL = f"""
+SELECT day, CAST(sum(dau) AS BIGINT) AS dau, CAST(sum(new_mid) AS BIGINT) AS new_mid, CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(sum(order_amount) AS DECIMAL(38,2)) AS order_amount, CAST(sum(sale_lines) AS BIGINT) AS sale_lines,
+       CAST(sum(alerts) AS BIGINT) AS alerts
+FROM (SELECT log_date AS day, dau, new_mid, 0 AS orders, 0 AS order_amount, 0 AS sale_lines, 0 AS alerts FROM ({DAU_DAILY_SQL})
+      UNION ALL SELECT create_date, 0, 0, orders, order_amount, 0, 0 FROM ({GMV_DAILY_SQL})
+      UNION ALL SELECT dt, 0, 0, 0, 0, 1, 0 FROM ({SALE_DETAIL_SQL})
+      UNION ALL SELECT CAST(make_timestamp(ts * 1000) AS DATE), 0, 0, 0, 0, 0, 1 FROM ({ALERTS_PER_MINUTE_SQL}))
+GROUP BY day"""
+
+DEVICE_RETENTION_SQL = f"""WITH {LAUNCHES_CTE},
+firsts AS (SELECT mid, min(log_date) AS first_date FROM launches GROUP BY mid),
+spine AS (SELECT first_date, count(*) AS new_mid, CAST(unnest(generate_series(
+            0, (SELECT max(log_date) FROM launches) - first_date)) AS INTEGER) AS days_later FROM firsts GROUP BY first_date)
+SELECT s.first_date, s.days_later, s.new_mid, (
+  SELECT count(DISTINCT l.mid) FROM launches l JOIN firsts f USING (mid)
+  WHERE f.first_date = s.first_date AND l.log_date = s.first_date + s.days_later) AS retained
+FROM spine s"""
+
+USER_HISTORY_SQL = f"""WITH {CHANGES_OF_CTE},
+changes AS (
+  SELECT {image_value('id')} AS id, {image_value('login_name')} AS login_name,
+         {image_value('user_level')} AS user_level, {image_value('birthday')} AS birthday,
+         {image_value('gender')} AS gender, execute_ts, log_file, log_pos, row_index
+  FROM table_images WHERE table_name = 'user_info' AND event_type IN ('INSERT', 'UPDATE')
+),
+lasts AS (
+  SELECT * FROM changes WHERE id <> '' QUALIFY row_number() OVER (
+    PARTITION BY id, execute_ts ORDER BY log_file DESC, log_pos DESC, row_index DESC) = 1
+),
+starts AS (
+  SELECT * FROM lasts WINDOW w AS (PARTITION BY id ORDER BY execute_ts)
+  QUALIFY row_number() OVER w = 1 OR lag(login_name) OVER w IS DISTINCT FROM login_name
+    OR lag(user_level) OVER w IS DISTINCT FROM user_level OR lag(birthday) OVER w IS DISTINCT FROM birthday
+    OR lag(gender) OVER w IS DISTINCT FROM gender
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, login_name, user_level, birthday, gender,
+       execute_ts AS valid_from, lead(execute_ts) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY id ORDER BY execute_ts)"""
+
+LEVEL_REVENUE_SQL = f"""WITH history AS ({USER_HISTORY_SQL}),
+placed AS (SELECT *, timezone('UTC', CAST(left(create_time, 19) AS TIMESTAMP)) AS placed FROM ({PARSE_ORDERS_SQL})),
+levels AS (
+  SELECT p.*, coalesce(
+    (SELECT h.user_level FROM history h WHERE h.id = p.user_id AND h.valid_from <= p.placed
+       AND (h.valid_to IS NULL OR h.valid_to > p.placed)),
+    (SELECT u.user_level FROM user_info u WHERE CAST(u.id AS VARCHAR) = p.user_id
+       AND p.user_id NOT IN (SELECT id FROM history)), 'unknown') AS user_level
+  FROM placed p
+)
+SELECT create_date, user_level, count(*) AS orders, count(DISTINCT user_id) AS buyers,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS order_amount
+FROM levels GROUP BY create_date, user_level"""
+
+PURCHASE_FUNNEL_SQL = f"""WITH steps AS (
+  SELECT uid, ts, 1 AS step FROM ({PARSE_LAUNCHES_SQL})
+  UNION ALL SELECT uid, ts, CASE event_id WHEN 'clickItem' THEN 2 WHEN 'addCart' THEN 3 END FROM ({PARSE_EVENTS_SQL})
+  UNION ALL SELECT user_id, epoch_ms(CAST(left(create_time, 19) AS TIMESTAMP)), 4 FROM ({PARSE_ORDERS_SQL})
+),
+s AS (SELECT *, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM steps WHERE uid <> ''),
+l AS (SELECT uid, day, min(ts) AS t FROM s WHERE step = 1 GROUP BY uid, day),
+v AS (SELECT uid, day, min(ts) AS t FROM s JOIN l USING (uid, day) WHERE step = 2 AND ts >= l.t GROUP BY uid, day),
+c AS (SELECT uid, day, min(ts) AS t FROM s JOIN v USING (uid, day) WHERE step = 3 AND ts >= v.t GROUP BY uid, day),
+o AS (SELECT uid, day, min(ts) AS t FROM s JOIN c USING (uid, day) WHERE step = 4 AND ts >= c.t GROUP BY uid, day)
+SELECT day, count(*) AS launched, count(v.t) AS viewed, count(c.t) AS carted, count(o.t) AS ordered
+FROM l LEFT JOIN v USING (uid, day) LEFT JOIN c USING (uid, day) LEFT JOIN o USING (uid, day) GROUP BY day"""
+
+PAYMENT_RECONCILIATION_SQL = f"""WITH {CHANGES_OF_CTE},
+payments AS (
+  SELECT {image_value('id')} AS id, {image_value('order_id')} AS order_id,
+         try_cast({image_value('total_amount')} AS DECIMAL(38,2)) AS amount, execute_ts, log_file, log_pos, row_index
+  FROM table_images WHERE table_name = 'payment_info' AND event_type = 'INSERT'
+),
+sums AS (
+  SELECT order_id, count(*) AS payments, sum(amount) AS paid_amount FROM (
+    SELECT * FROM payments WHERE id <> '' AND order_id <> '' QUALIFY row_number() OVER (
+      PARTITION BY id ORDER BY execute_ts DESC, log_file DESC, log_pos DESC, row_index DESC) = 1)
+  GROUP BY order_id
+)
+SELECT coalesce(o.id, s.order_id) AS order_id, o.total_amount AS order_amount, coalesce(s.payments, 0) AS payments,
+       CAST(coalesce(s.paid_amount, 0) AS DECIMAL(38,2)) AS paid_amount,
+       CASE WHEN o.id IS NULL THEN 'no_order' WHEN s.payments IS NULL THEN 'no_payment'
+            WHEN o.order_status IS DISTINCT FROM '1002' THEN 'not_paid'
+            WHEN o.total_amount IS DISTINCT FROM coalesce(s.paid_amount, 0) THEN 'amount_differs' ELSE 'ok' END AS result
+FROM ({ORDER_CURRENT_STATE_SQL}) o FULL OUTER JOIN sums s ON o.id = s.order_id
+WHERE s.payments IS NOT NULL OR o.order_status = '1002'"""
+
 SQL_BY_QUERY = {
     "parse_launches": PARSE_LAUNCHES_SQL,
     "parse_events": PARSE_EVENTS_SQL,
@@ -527,6 +614,12 @@ SQL_BY_QUERY = {
     "dau_hourly_stream": DAU_HOURLY_SQL,
     "gmv_hourly_stream": GMV_HOURLY_SQL,
     "sale_detail_stream": SALE_DOCUMENTS_SQL,
+    "shop_day_board": SHOP_DAY_BOARD_SQL,
+    "device_retention": DEVICE_RETENTION_SQL,
+    "user_history": USER_HISTORY_SQL,
+    "level_revenue": LEVEL_REVENUE_SQL,
+    "purchase_funnel": PURCHASE_FUNNEL_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
 }
 
 

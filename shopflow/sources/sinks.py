@@ -10,8 +10,10 @@ rewriting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.keyed import pick_per_key
@@ -19,16 +21,21 @@ from shopflow.operators.keyed import pick_per_key
 DELETED = "_deleted"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None when nothing was written there yet."""
+def read_stored(read: Callable[[SparkSession, str], DataFrame], spark: SparkSession, path: str) -> DataFrame | None:
+    """``read(spark, path)``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return read(spark, path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when nothing was written there yet."""
+    return read_stored(lambda session, place: session.read.parquet(place), spark, path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace the partitions present in ``df`` and leave the others alone.
 
@@ -113,19 +120,40 @@ def upsert_moving(batch: DataFrame, path: str, keys: list[str], partition_col: s
     return merged if after is None else in_partitions(after, partition_col, touched)
 
 
-def drop_stored(rows: DataFrame, path: str, keys: list[str], group_col: str, batch_id: int) -> DataFrame:
-    """The distinct ``rows`` whose keys no other batch has stored at ``path``.
+BITMAP_BITS = 32768
+
+
+def _places(part: Column, position: str) -> tuple[Column, Column, Column]:
+    """The part, bitmap and bit of a position."""
+    return (part.alias("part"), F.floor(F.col(position) / BITMAP_BITS).alias("bitmap"),
+            F.pmod(F.col(position), F.lit(BITMAP_BITS)).cast("int").alias("bit"))
+
+
+def mark_taken(rows: DataFrame, path: str, part: Column, position: str, batch_id: int) -> None:
+    """Note that a batch has taken in the positions of ``rows``: a bit for each, in bitmaps under ``path``.
+
+    ``part`` groups positions into folders, such as a log file or a range of offsets.
+    """
+    bitmaps = rows.select(*_places(part, position)).groupBy("part", "bitmap").agg(F.bitmap_construct_agg("bit").alias("taken"))
+    write_partitions(bitmaps.withColumn("batch_id", F.lit(batch_id)), path, ["part", "batch_id"])
+
+
+def drop_taken(rows: DataFrame, path: str, part: Column, position: str, batch_id: int) -> DataFrame:
+    """The ``rows`` whose positions no other batch has taken in.
 
-    The table is partitioned by ``group_col`` and ``batch_id``.  Only the groups in ``rows`` are
-    read, so ``group_col`` should have few values per batch, such as a log file or a key range.
+    Only the bitmaps of the parts in ``rows`` are read: one bit for each position taken there before.
     """
-    rows = rows.distinct()
     stored = read_if_exists(rows.sparkSession, path)
     if stored is None:
         return rows
-    groups = distinct_values(rows, group_col)
-    earlier = in_partitions(stored, group_col, groups).where(F.col("batch_id") != batch_id).select(*keys)
-    return rows.join(earlier, keys, "left_anti")
+    parts = distinct_values(rows.select(part.alias("part")), "part")
+    taken = (in_partitions(stored, "part", parts).where(F.col("batch_id") != batch_id)
+             .groupBy(F.col("part").alias("_part"), F.col("bitmap").alias("_bitmap")).agg(F.bitmap_or_agg("taken").alias("_taken")))
+    part_of, bitmap, bit = _places(part, position)
+    byte = F.conv(F.hex(F.substr("_taken", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_taken = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return (rows.join(taken, (part_of == F.col("_part")) & (bitmap == F.col("_bitmap")), "left")
+            .where(F.col("_taken").isNull() | ~is_taken).select(*[rows[c] for c in rows.columns]))
 
 
 def live_rows(df: DataFrame) -> DataFrame:

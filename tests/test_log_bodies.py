@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from shopflow.functions.dates import parse_exact_date
-from shopflow.operators.logs import log_rejects, stamp_logs
+from shopflow.operators.logs import log_rejects, parse_launches, stamp_logs
 from shopflow.operators.sales import join_order_lines, unmatched_order_lines
 from shopflow.operators.changes import change_messages
 from shopflow.sources.replay import BINLOG_SCHEMA
@@ -17,7 +17,8 @@ from shopflow.streaming.changes import change_capture, read_published
 from shopflow.streaming.common import AVAILABLE_NOW, run_to_end
 from tests.builders import app_log, at
 
-BROKEN = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}],[{}', '{"a":1},"end_of_body":1}', "[{}]", "ping", "", "null", "7"]
+BROKEN = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}],[{}', '{"a":1},"end_of_body":1}', "[{}]", "ping", "", "null", "7",
+          '{"logType":"startup","mid":"a"},"b":{}', '{"logType":"startup","mid":"a"} , "b":{"c":{}}', '{"a":{"b":1},"c":2},"d":3']
 
 
 def test_bodies_with_anything_beside_one_object_are_rejected(spark):
@@ -35,6 +36,19 @@ def test_stamps_replace_any_ts_and_keep_one_line(spark):
         assert "\n" not in rows[i].stamped and rows[i].stamped.count('"ts"') == 1
 
 
+def test_bodies_with_odd_names_and_nested_objects_are_kept_as_written(spark):
+    bodies = ['{"logType":"startup","mid":"a","area":"end_of_body","ext":{"x":{}},"end_of_body":1}',
+              '{"logType":"startup","mid":"b","ext":{"k":1,"k":2,"ts":3},"ts":4,"n":1e400,"s":"\\"ts\\":1,}"}',
+              '{"ts":{"ts":[1,{"a":"]"}]},"logType":"startup","mid":"c","deep":' + '[' * 90 + ']' * 90 + '}']
+    log = app_log(spark, [(i, at(i), b) for i, b in enumerate(bodies)])
+    assert [r.mid for r in parse_launches(log).orderBy("log_offset").collect()] == ["a", "b", "c"]
+    stamped = {r.log_offset: r for r in stamp_logs(log).collect()}
+    assert stamped[1].stamped == ('{"logType":"startup","mid":"b","ext":{"k":1,"k":2,"ts":3},"n":1e400,"s":"\\"ts\\":1,}",'
+                                  f'"ts":{stamped[1].ts}}}')
+    for i, body in enumerate(bodies):
+        assert json.loads(stamped[i].stamped) == json.loads(body) | {"ts": stamped[i].ts}
+
+
 def test_change_capture_publishes_late_entries_and_drops_late_copies(spark, odd, scratch):
     entries = read_binlog(spark, odd).select(*BINLOG_SCHEMA.fieldNames())
     parts = entries.withColumn("part", F.pmod(F.xxhash64("log_pos", "arrival_ts"), F.lit(3)))
