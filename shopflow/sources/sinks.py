@@ -3,9 +3,12 @@
 Tables are partitioned by a day column.  ``upsert_partitions`` merges new
 rows into the partitions they touch and rewrites exactly those partitions
 (dynamic partition overwrite), so writing the same rows twice leaves the
-table unchanged and a retried micro-batch replaces its own output.  Where a
-table format with ``MERGE INTO`` is available it does the same job with less
-rewriting.
+table unchanged and a retried micro-batch replaces its own output.
+
+Continuous jobs write small batches into large partitions.  ``merge_slot`` adds
+such a batch without rewriting or reading the partition, and ``read_merged``
+puts the batches together.  ``upsert_moving`` does the same for keys that can
+change their partition.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.keyed import pick_per_key
@@ -89,35 +92,80 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
     return merged if after is None else in_partitions(after, partition_col, touched)
 
 
-def upsert_moving(batch: DataFrame, path: str, keys: list[str], partition_col: str,
-                  order: list[str]) -> DataFrame:
+SLOTS = 64
+
+
+def merge_slot(rows: DataFrame, path: str, keys: list[str], partition_col: str, order: list[str], batch_id: int,
+               take: str = "max") -> list:
+    """Add a batch's rows to a table that ``read_merged`` reads; returns the partitions they are in.
+
+    A partition has ``SLOTS`` slots, which the batches use in turn.  A batch rewrites its own slot of the partitions
+    it touches and leaves the rest of them alone, so its cost does not grow with what they hold.
+    """
+    slot = batch_id % SLOTS
+    touched = distinct_values(rows, partition_col)
+    stored = read_if_exists(rows.sparkSession, path)
+    if stored is not None:
+        held = in_partitions(stored, partition_col, touched).where(F.col("slot") == slot)
+        rows = held.select(*rows.columns).unionByName(rows)
+    keyed = list(dict.fromkeys([*keys, partition_col]))
+    write_partitions(pick_per_key(rows, keyed, order, take).withColumn("slot", F.lit(slot)), path, [partition_col, "slot"])
+    return touched
+
+
+def read_merged(spark: SparkSession, path: str, keys: list[str], partition_col: str, order: list[str], take: str = "max",
+                partitions: list | None = None) -> DataFrame:
+    """The rows of a table of slots, tombstones included: one for each key and partition."""
+    stored = spark.read.parquet(path).drop("slot")
+    if partitions is not None:
+        stored = in_partitions(stored, partition_col, partitions)
+    return pick_per_key(stored, list(dict.fromkeys([*keys, partition_col])), order, take)
+
+
+IDS_PER_PART = 1_000_000
+
+
+def id_part(key: str) -> Column:
+    """The part of an index that holds a key; ids that count up share one with their neighbours."""
+    number = F.col(key).cast("string").try_cast("bigint")
+    return F.coalesce(F.floor(number / IDS_PER_PART), -1 - F.pmod(F.xxhash64(key), F.lit(256))).cast("long")
+
+
+def find_places(rows: DataFrame, path: str, key: str, place: str, order: list[str]) -> DataFrame:
+    """The index at ``path`` of where the versions of each key are, with ``rows`` added to it.
+
+    ``newest`` is the largest ``order`` of a key and ``places`` are the values of ``place`` it ever had.  Only the parts
+    with keys of ``rows`` are read and returned; ``write_partitions`` by ``part`` stores them.
+    """
+    given = rows.select(key, id_part(key).alias("part"), F.struct(*order, place).alias("newest"), F.array(place).alias("places"))
+    stored = read_if_exists(rows.sparkSession, path)
+    if stored is not None:
+        given = in_partitions(stored, "part", distinct_values(given, "part")).select(*given.columns).unionByName(given)
+    return given.groupBy(key, "part").agg(
+        F.max("newest").alias("newest"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+
+
+def upsert_moving(batch: DataFrame, path: str, key: str, partition_col: str, order: list[str], batch_id: int) -> DataFrame:
     """Merge ``batch`` into a table whose keys can move from one partition to another.
 
-    The row with the largest ``order`` is the live one of its key.  Where the key was stored in other
-    partitions, its rows there stay as tombstones (``_deleted`` true), which tell a replayed batch
-    that those partitions are touched as well.  They are found in the key columns of the stored table, the only
-    columns read of partitions that are not touched.  Returns the touched partitions, tombstones included.
+    The row with the largest ``order`` is the live one of its key.  An index tells in which other partitions the
+    key has been, and tombstones (``_deleted`` true) go there, so neither those partitions nor the rest of the table are
+    read.  A repeated batch writes the same rows again.  Returns the touched partitions, tombstones included.
     """
-    spark = batch.sparkSession
     if DELETED not in batch.columns:
         batch = batch.withColumn(DELETED, F.lit(False))
-    rows = batch = batch.persist()
+    latest = pick_per_key(batch, [key], [*order, partition_col], "max").select(*batch.columns).persist()
     try:
-        touched = distinct_values(batch, partition_col)
-        stored = read_if_exists(spark, path)
-        if stored is not None:
-            held = stored.select(*keys, partition_col).join(batch.select(*keys), keys, "left_semi")
-            touched = list({*touched, *distinct_values(held, partition_col)})
-            rows = in_partitions(stored, partition_col, touched).select(*batch.columns).unionByName(batch)
-        version = F.struct(*order, partition_col)
-        newest = F.max(version).over(Window.partitionBy(*keys))
-        merged = (pick_per_key(rows, [*keys, partition_col], order, "max")
-                  .withColumn(DELETED, F.col(DELETED) | ~version.eqNullSafe(newest)).select(*batch.columns))
-        write_partitions(merged, path, [partition_col])
+        index = find_places(latest, f"{path}/_places", key, partition_col, order)
+        newest = latest.join(index.select(key, "newest", "places"), key).where(
+            F.struct(*order, partition_col).eqNullSafe(F.col("newest"))).withColumn("_place", F.explode("places"))
+        moved = ~F.col("_place").eqNullSafe(F.col(partition_col))
+        rows = newest.withColumn(DELETED, F.col(DELETED) | moved).withColumn(partition_col, F.col("_place")).select(*batch.columns)
+        touched = merge_slot(rows, path, [key], partition_col, order, batch_id)
+        write_partitions(index, f"{path}/_places", ["part"])
     finally:
-        batch.unpersist()
-    after = read_if_exists(spark, path)
-    return merged if after is None else in_partitions(after, partition_col, touched)
+        latest.unpersist()
+    return read_merged(batch.sparkSession, path, [key], partition_col, order, partitions=touched)
 
 
 BITMAP_BITS = 32768
