@@ -145,6 +145,15 @@ def find_places(rows: DataFrame, path: str, key: str, place: str, order: list[st
         F.max("newest").alias("newest"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
 
 
+def read_places(rows: DataFrame, path: str, key: str) -> DataFrame | None:
+    """What the index at ``path`` holds for the keys of ``rows``; None while there is no index."""
+    stored = read_if_exists(rows.sparkSession, path)
+    if stored is None:
+        return None
+    parts = distinct_values(rows.select(id_part(key).alias("part")), "part")
+    return in_partitions(stored, "part", parts).select(key, "newest", "places").join(rows.select(key).distinct(), key, "left_semi")
+
+
 def upsert_moving(batch: DataFrame, path: str, key: str, partition_col: str, order: list[str], batch_id: int) -> DataFrame:
     """Merge ``batch`` into a table whose keys can move from one partition to another.
 
