@@ -56,54 +56,42 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
             .drop(part, ident, "_offset"))
 
 
-def lower_median(df: DataFrame, column: str, buckets: int = 65536) -> int | None:
-    """Exact lower median of the distinct integer values of ``column``.
+BITMAP_BITS = 32768
 
-    A histogram of value buckets locates the bucket holding the median; only
-    that bucket's distinct values are then ranked.  Work is two passes over
-    the column; the driver receives one small histogram and one value.
+
+def lower_median(df: DataFrame, column: str) -> int | None:
+    """Exact lower median of the distinct integer values of ``column``; null values do not count.
+
+    The distinct values of each range of 32,768 are counted as the bits of a bitmap.  The counts tell which
+    range holds the median, and only its values are then looked up.
     """
-    values = (df.select(F.col(column).cast("long").alias("v")).where(F.col("v").isNotNull())
-              .distinct().persist())
+    value = F.col(column).cast("long")
+    block = F.floor(value / BITMAP_BITS)
+    counts = (df.where(value.isNotNull()).groupBy(block.alias("block"))
+              .agg(F.bitmap_count(F.bitmap_construct_agg(F.pmod(value, F.lit(BITMAP_BITS)))).alias("n")))
+    counts = global_sum(counts, "block", "n").persist()
     try:
-        bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                            F.count(F.lit(1)).alias("n")).first()
-        if bounds is None or not bounds["n"]:
+        total = counts.agg(F.sum("n")).first()[0]
+        if not total:
             return None
-        lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
-        width = max(1, (hi - lo) // buckets + 1)
-        target = (n + 1) // 2  # 1-based position of the lower median
-        bucket = F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("long")
-        hist = values.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).orderBy("b").collect()
-        seen = 0
-        for row in hist:
-            if seen + row["c"] >= target:
-                inside = target - seen
-                chosen = values.where(bucket == F.lit(row["b"])).orderBy("v").offset(inside - 1).limit(1)
-                return chosen.first()["v"]
-            seen += row["c"]
-        return None
+        middle = (total + 1) // 2
+        found = counts.where((F.col("before") < middle) & (F.col("before") + F.col("n") >= middle)).first()
     finally:
-        values.unpersist()
+        counts.unpersist()
+    values = df.select(value.alias("v")).where(block == found["block"]).distinct()
+    return values.orderBy("v").offset(middle - found["before"] - 1).first()["v"]
 
 
-def running_max(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: the maximum of ``value`` over all rows up to this one in ``order``.
+def global_sum(df: DataFrame, order: str, value: str) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over all rows earlier in ``order``, whose values are unique.
 
-    Rows are range-partitioned on ``order`` and checkpointed; each partition
-    starts from the maximum of all earlier partitions (one small row per
-    partition) and continues with a running window inside the partition.
+    Rows are summed up within groups of neighbours first, so no task sorts them all.
     """
-    from shopflow.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    part = "_part"
-    ranged = (df.repartitionByRange(F.col(order)).withColumn(part, F.spark_partition_id())
-              .checkpoint(eager=True))
-    before = (ranged.groupBy(part).agg(F.max(value).alias("_pmax"))
-              .select(part, F.max("_pmax").over(
-                  Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)).alias("_before")))
-    inside = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (ranged.join(F.broadcast(before), part)
-            .withColumn(out, F.greatest(F.max(value).over(inside), F.col("_before")))
-            .drop(part, "_before"))
+    group = F.floor(F.col(order) / 4096)
+    inside = Window.partitionBy("_group").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    grouped = df.withColumn("_group", group)
+    starts = grouped.groupBy("_group").agg(F.sum(value).alias("_sum")).select(
+        "_group", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    return grouped.join(starts, "_group").withColumn(
+        "before", F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0))).drop("_group", "_start")

@@ -346,6 +346,8 @@ SELECT order_id, order_detail_id, sku_name, score,
        CAST(row_number() OVER (ORDER BY score DESC, order_id, order_detail_id) AS INTEGER) AS rank
 FROM scored"""
 
+INDEXED_HITS_SQL = f"SELECT order_id, order_detail_id, sku_name, score FROM ({RANK_HITS_SQL})"
+
 PAGE_HITS_SQL = f"""WITH ranked AS ({RANK_HITS_SQL})
 SELECT * FROM ranked WHERE rank > 5 AND rank <= 10"""
 
@@ -614,6 +616,7 @@ SQL_BY_QUERY = {
     "dau_hourly_stream": DAU_HOURLY_SQL,
     "gmv_hourly_stream": GMV_HOURLY_SQL,
     "sale_detail_stream": SALE_DOCUMENTS_SQL,
+    "indexed_hits": INDEXED_HITS_SQL,
     "shop_day_board": SHOP_DAY_BOARD_SQL,
     "device_retention": DEVICE_RETENTION_SQL,
     "user_history": USER_HISTORY_SQL,

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import changes, sales, search
+from shopflow.operators import changes, sales, search, search_index
+from shopflow.session import new_work_dir
 from shopflow.sources.tables import read_binlog, read_user_info
 
 DEFAULT_DAY = dt.date(2024, 6, 10)
@@ -101,3 +102,11 @@ def sale_report_query(spark: SparkSession, folder: str, day: dt.date | str = DEF
                       keyword: str | None = DEFAULT_KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
     """The combined search response (total, facets, one page) for a day and keyword."""
     return search.sale_report(sales_of_day(spark, folder, day), keyword, page, size)
+
+
+def indexed_hits_query(spark: SparkSession, folder: str, day: dt.date | str = DEFAULT_DAY,
+                       keyword: str | None = DEFAULT_KEYWORD, path: str | None = None) -> DataFrame:
+    """Index the product names of all sale rows by day, then find one day's hits from the index alone."""
+    target = path or new_work_dir(spark, "search-index")
+    search_index.write_search_index(sale_detail_query(spark, folder), target)
+    return search_index.find_hits(spark, target, _day(day), keyword)

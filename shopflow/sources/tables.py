@@ -37,6 +37,11 @@ def read_app_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "app_log", APP_LOG_COLUMNS)
 
 
+def read_log_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """When each collector message reached the stream: log_offset, arrival_ts."""
+    return read_table(spark, folder, "log_arrivals", ["log_offset", "arrival_ts"])
+
+
 def read_binlog(spark: SparkSession, folder: str) -> DataFrame:
     """Change-feed entries of the order database."""
     return read_table(spark, folder, "binlog_entries", BINLOG_COLUMNS)

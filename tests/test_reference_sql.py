@@ -54,6 +54,7 @@ BATCH_QUERIES = {
     "device_profiles": alerts.device_profiles_query,
     "coupon_alerts": alerts.coupon_alerts_query,
     "alerts_per_minute": alerts.alerts_per_minute_query,
+    "indexed_hits": sales.indexed_hits_query,
     "device_retention": activity.device_retention_query,
     "user_history": orders.user_history_query,
     "level_revenue": orders.level_revenue_query,
