@@ -564,6 +564,42 @@ SELECT coalesce(o.id, s.order_id) AS order_id, o.total_amount AS order_amount, c
 FROM ({ORDER_CURRENT_STATE_SQL}) o FULL OUTER JOIN sums s ON o.id = s.order_id
 WHERE s.payments IS NOT NULL OR o.order_status = '1002'"""
 
+SUSPECT_ORDERS_SQL = f"""WITH a AS (SELECT id AS alert_id, mid, ts, unnest(uids) AS uid FROM ({ALERTS_PER_MINUTE_SQL})),
+o AS (SELECT id AS order_id, user_id, total_amount, create_time, epoch_ms(CAST(left(create_time, 19) AS TIMESTAMP)) AS placed
+      FROM ({PARSE_ORDERS_SQL}) WHERE user_id <> '')
+SELECT order_id, user_id, total_amount, create_time, count(*) OVER w AS alerts, alert_id, mid
+FROM o JOIN a ON a.uid = o.user_id AND placed BETWEEN ts - 300000 AND ts + 86400000
+WINDOW w AS (PARTITION BY order_id)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, mid) = 1"""
+
+DEVICE_VISITS_SQL = f"""WITH actions AS (
+  SELECT mid, uid, ts, 1 AS launch, NULL AS item FROM ({PARSE_LAUNCHES_SQL})
+  UNION ALL SELECT mid, uid, ts, 0, CASE WHEN event_id = 'clickItem' THEN item_id END FROM ({PARSE_EVENTS_SQL})
+),
+gaps AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS begins FROM actions),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY mid ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM gaps)
+SELECT mid, timezone('UTC', make_timestamp(min(ts) * 1000)) AS visit_start, timezone('UTC', make_timestamp(max(ts) * 1000)) AS visit_end,
+       CAST(sum(launch) AS BIGINT) AS launches, CAST(count(*) - sum(launch) AS BIGINT) AS events,
+       count(DISTINCT uid) AS accounts, count(DISTINCT item) AS items_viewed
+FROM numbered GROUP BY mid, visit"""
+
+PRODUCT_BOARD_SQL = f"""WITH sold AS (
+  SELECT o.create_date AS day, l.sku_id AS product_id, l.order_id, l.sku_num, l.order_price * l.sku_num AS revenue
+  FROM ({PARSE_ORDER_LINES_SQL}) l JOIN ({PARSE_ORDERS_SQL}) o ON o.id = l.order_id
+)
+SELECT day, product_id, CAST(sum(views) AS BIGINT) AS views, CAST(sum(carts) AS BIGINT) AS carts, CAST(sum(favors) AS BIGINT) AS favors,
+       CAST(sum(comments) AS BIGINT) AS comments, CAST(sum(coupons) AS BIGINT) AS coupons, CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(sum(units) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+FROM (
+  SELECT log_date AS day, item_id AS product_id, count(*) FILTER (WHERE event_id = 'clickItem') AS views,
+         count(*) FILTER (WHERE event_id = 'addCart') AS carts, count(*) FILTER (WHERE event_id = 'addFavor') AS favors,
+         count(*) FILTER (WHERE event_id = 'addComment') AS comments, count(*) FILTER (WHERE event_id = 'coupon') AS coupons,
+         0 AS orders, 0 AS units, 0 AS revenue
+  FROM ({PARSE_EVENTS_SQL}) WHERE event_id IN ('clickItem', 'addCart', 'addFavor', 'addComment', 'coupon') GROUP BY ALL
+  UNION ALL SELECT day, product_id, 0, 0, 0, 0, 0, count(DISTINCT order_id), coalesce(sum(sku_num), 0), coalesce(sum(revenue), 0)
+  FROM sold GROUP BY day, product_id)
+WHERE product_id <> '' GROUP BY day, product_id"""
+
 SQL_BY_QUERY = {
     "parse_launches": PARSE_LAUNCHES_SQL,
     "parse_events": PARSE_EVENTS_SQL,
@@ -616,6 +652,9 @@ SQL_BY_QUERY = {
     "dau_hourly_stream": DAU_HOURLY_SQL,
     "gmv_hourly_stream": GMV_HOURLY_SQL,
     "sale_detail_stream": SALE_DOCUMENTS_SQL,
+    "suspect_orders": SUSPECT_ORDERS_SQL,
+    "device_visits": DEVICE_VISITS_SQL,
+    "product_board": PRODUCT_BOARD_SQL,
     "indexed_hits": INDEXED_HITS_SQL,
     "shop_day_board": SHOP_DAY_BOARD_SQL,
     "device_retention": DEVICE_RETENTION_SQL,

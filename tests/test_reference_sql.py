@@ -54,6 +54,9 @@ BATCH_QUERIES = {
     "device_profiles": alerts.device_profiles_query,
     "coupon_alerts": alerts.coupon_alerts_query,
     "alerts_per_minute": alerts.alerts_per_minute_query,
+    "suspect_orders": alerts.suspect_orders_query,
+    "device_visits": alerts.device_visits_query,
+    "product_board": alerts.product_board_query,
     "indexed_hits": sales.indexed_hits_query,
     "device_retention": activity.device_retention_query,
     "user_history": orders.user_history_query,
