@@ -109,4 +109,4 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id
     """The documents without any test window, with all their columns."""
     key = F.struct(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_hash"))
     hits = find_hits(docs, items, doc_id, text)
-    return docs.join(hits, key.eqNullSafe(F.col("hit")), "left_anti")
+    return docs.join(hits, key.eqNullSafe(hits["hit"]), "left_anti")

@@ -47,7 +47,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with repeated lines cut from the text, and ``n_removed_lines`` as a last column.
+    """The documents with repeated lines cut from the text, and ``n_removed_lines`` as a last column, which replaces one of that name.
 
     A document of which every line is a repeat keeps its row with an empty text.
     """
@@ -55,15 +55,17 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.struct("doc_id", "text_hash").alias("place"), F.col("starts").alias("repeat_starts"))
     key = F.struct(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_hash"))
 
+    starts = repeats["repeat_starts"]
+
     def kept(lines: Column, starts: Column) -> Column:
         covered = F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW_LINES - 1))))
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
         return F.transform(left, lambda i: F.get(lines, i))
 
-    lines_left = bind(F.split(docs[text], "\n"), lambda lines: kept(lines, F.col("repeat_starts")))
-    joined = docs.join(repeats, key.eqNullSafe(F.col("place")), "left")
+    lines_left = bind(F.split(docs[text], "\n"), lambda lines: kept(lines, starts))
+    joined = docs.join(repeats, key.eqNullSafe(repeats["place"]), "left")
     return joined.select(
-        *[F.when(F.col("repeat_starts").isNull(), docs[c]).otherwise(F.array_join(lines_left, "\n")).alias(c)
-          if c == text else docs[c] for c in docs.columns],
-        F.when(F.col("repeat_starts").isNull(), 0)
+        *[F.when(starts.isNull(), docs[c]).otherwise(F.array_join(lines_left, "\n")).alias(c)
+          if c == text else docs[c] for c in docs.columns if c != "n_removed_lines"],
+        F.when(starts.isNull(), 0)
         .otherwise(F.size(F.split(docs[text], "\n")) - F.size(lines_left)).cast("long").alias("n_removed_lines"))
