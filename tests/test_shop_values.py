@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.operators import activity, alerts, funnel, profiles, search, search_index
+from shopflow.operators import activity, alerts, funnel, profiles, search, search_index, suspects, visits
 from shopflow.operators.changes import USER_FIELDS
 from shopflow.operators.logs import parse_events, stamp_logs
 from shopflow.plans.logs import archive_logs_query
@@ -84,3 +84,23 @@ def test_index_finds_what_a_full_search_finds(spark, small, scratch):
         want = search.rank_hits(sales_of_day(spark, small, day), keyword).drop("rank")
         assert spark_rows(search_index.find_hits(spark, scratch, day, keyword)) == spark_rows(want), keyword
     assert search_index.find_hits(spark, scratch, dt.date(1999, 1, 1), "red").count() == 0
+
+
+def test_visits_end_after_more_than_thirty_minutes(spark):
+    times = [0, 1800, 3601, 3601 + 1800, 3601 + 3600.001]
+    launches = spark.createDataFrame([("m", "u", int(at(t).timestamp() * 1000)) for t in times[:1]], "mid string, uid string, ts long")
+    events = spark.createDataFrame([("m", f"u{t}", round(at(t).timestamp() * 1000), "clickItem", "5") for t in times[1:]],
+                                   "mid string, uid string, ts long, event_id string, item_id string")
+    got = visits.device_visits(launches, events).orderBy("visit_start").collect()
+    assert [(r.launches, r.events, r.accounts, r.items_viewed) for r in got] == [(1, 1, 2, 1), (0, 2, 2, 1), (0, 1, 1, 1)]
+
+
+def test_alerts_concern_orders_from_their_window_to_a_day_later(spark):
+    ts = int(at(300).timestamp() * 1000)
+    found = spark.createDataFrame([("b:1", "b", ts, ["1", "2"]), ("a:1", "a", ts, ["1"]), ("a:0", "a", ts - 60_000, ["1"])],
+                                  "id string, mid string, ts long, uids array<string>")
+    times = {"early": "2024-01-15 09:58:59", "first": "2024-01-15 10:00:00", "last": "2024-01-16 10:05:00", "late": "2024-01-16 10:05:01"}
+    orders = spark.createDataFrame([(name, "1", t, 5) for name, t in times.items()] + [("other", "3", times["first"], 5), ("none", None, times["first"], 5)],
+                                   "id string, user_id string, create_time string, total_amount int")
+    got = {r.order_id: (r.alerts, r.alert_id) for r in suspects.suspect_orders(found, orders).collect()}
+    assert got == {"first": (3, "a:1"), "last": (2, "a:1")}
