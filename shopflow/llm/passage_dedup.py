@@ -1,15 +1,17 @@
 """Repeated passages across documents, found by chaining shared word runs.
 
-The seeds of a text are runs of five words, thinned to the smallest hash of every sixteen
-neighbours: two texts that share twenty words in a row share a seed.  Each seed links the documents
-that hold it to the first of them (by id), so a passage in many documents makes one link per
-document.
+The seeds of a text are runs of five words; one run in ``SEED_SHARE`` is a seed, chosen by its hash
+alone, so a copy has the same seeds wherever its words are unchanged.  Seeds that occur in one document
+only are dropped.  Each remaining seed is paired with the next one at least ``REACHES`` words later.
+These spans link a document to the first document that holds the same span and to the last one before
+it, so a passage in many documents makes two links per document, and documents that hold only a part
+of it do not hide the whole copies.
 
 The links between two documents are chained in order.  A chain gains ``SEED_GAIN`` for a seed and
-loses ``GAP_COST`` for every word skipped on either side; a Fenwick tree over the positions in the first
-document finds the best chain to extend.  The words of both passages are then aligned between the
-seeds and extended at the ends.  A passage counts from ``min_words`` words, of which at least
-``min_matched`` must match in order.
+loses ``GAP_COST`` for every word skipped on either side; a Fenwick tree over the positions in the
+earlier document finds the best chain to extend.  The words between the seeds and around the ends are
+then aligned, and the alignment is cut into passages where too few words match.  A passage counts from
+``min_words`` words, of which at least ``min_matched`` must match in order.
 
 Repeats inside one document are not reported.  Null, empty and shorter texts have no passages.
 Documents without an id are left out.
@@ -18,21 +20,25 @@ Documents without an id are left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.similarity_join import SHINGLE_WORDS, shingle_runs, word_hashes
 from shopflow.session import materialize
 
-SEED_WINDOW = 16
-SEED_GAIN = 20.0
+SEED_SHARE = 4
+REACHES = (20, 40)
+SEED_GAIN = 40.0
 GAP_COST = 0.5
 MIN_WORDS = 50
 MIN_MATCHED = 0.75
-MARGIN = 24
+MARGIN = 48
+MAX_DROP = 40.0
+GROUP_ROWS = 10_000
 
 Match = tuple[int, int]
 
@@ -42,12 +48,21 @@ def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(words) < SHINGLE_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.int32)
     runs = shingle_runs(words)
-    width = min(SEED_WINDOW, len(runs))
-    smallest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1)
-    places = np.unique(smallest)
+    places = np.flatnonzero(runs % np.uint64(SEED_SHARE) == 0)
     return runs[places].view(np.int64), places.astype(np.int32)
 
 
+def find_spans(seeds: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes, starts and ends of the spans between seeds, which are given by ascending place."""
+    for reach in REACHES:
+        ends = np.searchsorted(places, places + reach)
+        starts = np.flatnonzero(ends < len(places))
+        starts = starts[places[ends[starts]] <= places[starts] + 2 * reach]
+        ends = ends[starts]
+        keys = seeds[starts].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + seeds[ends].view(np.uint64)
+        yield keys.view(np.int64), places[starts], places[ends]
+
+
 def best_chains(matches: list[Match]) -> list[list[Match]]:
     """Disjoint chains of matches that ascend on both sides, by falling score."""
     matches = sorted(set(matches))
@@ -81,34 +96,63 @@ def best_chains(matches: list[Match]) -> list[list[Match]]:
     return chains
 
 
-def _common(one: list[int], other: list[int]) -> int:
-    """Length of the longest common subsequence."""
-    row = [0] * (len(other) + 1)
-    for x in one:
-        left = 0
-        for j, y in enumerate(other):
-            row[j + 1], left = (left + 1 if x == y else max(row[j + 1], row[j])), row[j + 1]
-    return row[-1]
+def align(one: list[int], other: list[int], chain: list[Match]) -> list[Match]:
+    """Positions of the equal words of two word lists, ascending on both sides, along a chain of matches."""
+    pairs, start, start_other = [], 0, 0
+    for end, end_other in [*chain, (len(one), len(other))]:
+        gap, gap_other = one[start:end], other[start_other:end_other]
+        if gap == gap_other:
+            pairs += zip(range(start, end), range(start_other, end_other))
+        else:
+            for i, j, size in SequenceMatcher(None, gap, gap_other, autojunk=False).get_matching_blocks():
+                pairs += zip(range(start + i, start + i + size), range(start_other + j, start_other + j + size))
+        start, start_other = end, end_other
+    return pairs
 
 
-def align(one: list[int], other: list[int], chain: list[Match]) -> tuple[int, int, int, int, int]:
-    """Bounds of the chained passage in both word lists, ends extended, and its number of matched words."""
-    (start, start_other), (end, end_other) = chain[0], chain[0]
-    while start and start_other and one[start - 1] == other[start_other - 1]:
-        start, start_other = start - 1, start_other - 1
-    matched = end - start
-    for place, place_other in chain[1:]:
-        gap, gap_other = one[end:place], other[end_other:place_other]
-        matched += len(gap) if gap == gap_other else _common(gap, gap_other)
-        end, end_other = place, place_other
-    while end < len(one) and end_other < len(other) and one[end] == other[end_other]:
-        end, end_other, matched = end + 1, end_other + 1, matched + 1
-    return start, end, start_other, end_other, matched
+def cut_passages(pairs: list[Match], min_matched: float) -> Iterator[tuple[Match, Match, int]]:
+    """First pair, last pair and number of pairs of the stretches in which ``min_matched`` of the words match.
+
+    A matched word scores one; a skipped word costs so much that the score stays positive only above
+    the limit.  A stretch ends at its best score, once the score has fallen by ``MAX_DROP`` or to nothing.
+    """
+    cost = min_matched / max(1 - min_matched, 1e-9)
+    first = best_end = 0
+    score = best = 1.0
+    for k in range(1, len(pairs)):
+        skipped = max(pairs[k][0] - pairs[k - 1][0], pairs[k][1] - pairs[k - 1][1]) - 1
+        score += 1 - cost * skipped
+        if score <= 0 or best - score > MAX_DROP:
+            yield pairs[first], pairs[best_end], best_end - first + 1
+            first = best_end = k
+            score = best = 1.0
+        elif score >= best:
+            best, best_end = score, k
+    if pairs:
+        yield pairs[first], pairs[best_end], best_end - first + 1
+
+
+def _link_spans(spans: DataFrame) -> DataFrame:
+    """Every span beside the same span in the first document that holds it and in the last one before its own.
+
+    Spans in many documents are dealt into groups, each with its own order, so none is sorted in one task.
+    """
+    place = F.struct("start", "end")
+    held = spans.groupBy("span", "doc").agg(F.min(place).alias("at"))
+    origins = held.groupBy("span").agg(F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("holders"))
+    known = held.join(origins.where("holders > 1"), "span")
+    group = F.pmod(F.xxhash64("doc"), F.ceil(F.col("holders") / GROUP_ROWS))
+    before = F.lag(F.struct("doc", "at")).over(Window.partitionBy("span", group).orderBy("doc"))
+    sources = F.array_distinct(F.array_compact(F.array("origin", before)))
+    return known.select("doc", "at", sources.alias("sources")).select("doc", "at", F.explode("sources").alias("source")).where(
+        "source.doc < doc").select("doc", F.col("source.doc").alias("first"), F.explode(F.array(*[
+            F.struct(F.col(f"at.{end}").alias("place"), F.col(f"source.at.{end}").alias("first_place"))
+            for end in ("start", "end")])).alias("match"))
 
 
 def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
                   min_matched: float = MIN_MATCHED) -> DataFrame:
-    """Every passage that a document shares with an earlier one.
+    """Every passage that a document shares with an earlier one, but for those inside another of its passages.
 
     ``doc_id``, ``start`` and ``length`` (in words) place the later copy, ``first_doc_id``,
     ``first_start`` and ``first_length`` the earlier one; ``matched`` words agree.
@@ -124,15 +168,22 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
                     ["seed", "doc", "place"])
 
     seeds = materialize(texts.mapInArrow(seed, "seed long, doc long, place int"), "passage-seeds")
-    firsts = materialize(
-        seeds.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-        .select("seed", "first"), "repeated-seeds")
-    repeated = materialize(seeds.join(firsts, "seed"), "seed-links")
-    origin = repeated.where("doc = first").groupBy("seed").agg(F.min("place").alias("first_place"))
-    linked = (
-        repeated.where("doc > first").join(materialize(origin, "seed-origins"), "seed")
-        .groupBy("doc", "first").agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
-        .where(F.size("matches") > 1))
+    repeated = materialize(
+        seeds.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("seed"),
+        "repeated-seeds")
+    by_doc = seeds.join(repeated, "seed").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("seeds"))
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, found in zip(batch["doc"].to_pylist(), batch["seeds"]):
+                held = found.values
+                for spans, starts, ends in find_spans(held.field("seed").to_numpy(), held.field("place").to_numpy()):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(spans), pa.array(np.full(len(spans), doc, np.int64)), pa.array(starts), pa.array(ends)],
+                        ["span", "doc", "start", "end"])
+
+    spans = materialize(by_doc.mapInArrow(pair, "span long, doc long, start int, end int"), "passage-spans")
+    linked = _link_spans(spans).groupBy("doc", "first").agg(F.collect_set("match").alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,21 +203,20 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
         "doc", "first", *[F.element_at("chain", at)[name].alias(f"{name}_{end}")
                           for end, at in (("from", 1), ("to", -1)) for name in ("place", "first_place")])
     needed = bounds.select(F.col("doc").alias("owner"), F.col("place_from").alias("from"), F.col("place_to").alias("to")).union(
-        bounds.select("first", "first_place_from", "first_place_to")).distinct()
+        bounds.select("first", "first_place_from", "first_place_to")).groupBy("owner").agg(
+            F.collect_set(F.struct("from", "to")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, held = None, None
-            parts = []
-            for owner, start, end, body in zip(*(batch[name].to_pylist() for name in ("owner", "from", "to")), batch["body"]):
-                if owner != held:
-                    words, held = word_hashes(body.as_py()), owner
-                parts.append(words[max(0, start - MARGIN):end + SHINGLE_WORDS + MARGIN].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch["owner"], batch["from"], batch["to"], pa.array(parts, pa.binary())], ["owner", "from", "to", "words"])
+            for owner, ranges, body in zip(batch["owner"].to_pylist(), batch["ranges"].to_pylist(), batch["body"]):
+                words = word_hashes(body.as_py())
+                yield pa.RecordBatch.from_pylist(
+                    [{"owner": owner, **ends, "words": words[max(0, ends["from"] - MARGIN):ends["to"] + SHINGLE_WORDS + MARGIN].tobytes()}
+                     for ends in ranges],
+                    schema=pa.schema({"owner": pa.int64(), "from": pa.int32(), "to": pa.int32(), "words": pa.binary()}))
 
     passages = materialize(
-        needed.join(texts, F.col("owner") == F.col("doc")).select("owner", "from", "to", "body")
+        needed.join(texts, F.col("owner") == F.col("doc")).select("owner", "ranges", "body")
         .mapInArrow(cut, "owner long, from int, to int, words binary"), "passage-words")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,10 +227,11 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
                 one, other = (np.frombuffer(row[name], np.uint64).tolist() for name in ("words", "first_words"))
                 shift = max(0, row["chain"][0]["place"] - MARGIN), max(0, row["chain"][0]["first_place"] - MARGIN)
                 found = [(m["place"] - shift[0], m["first_place"] - shift[1]) for m in row["chain"]]
-                start, end, start_other, end_other, matched = align(one, other, found)
-                if end - start >= min_words and matched >= min_matched * max(end - start, end_other - start_other):
-                    rows.append((row["doc"], start + shift[0], end - start, row["first"], start_other + shift[1],
-                                 end_other - start_other, matched))
+                for start, end, matched in cut_passages(align(one, other, found), min_matched):
+                    length, length_other = (end[k] - start[k] + 1 for k in (0, 1))
+                    if length >= min_words:
+                        rows.append((row["doc"], start[0] + shift[0], length, row["first"], start[1] + shift[1],
+                                     length_other, matched))
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
@@ -190,5 +241,10 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
         return table, [F.col(name) == F.col(f"{name}_owner"), ends[0] == F.col(f"{name}_from"), ends[1] == F.col(f"{name}_to")]
 
     joined = chains.join(*side("doc", "place", "words")).join(*side("first", "first_place", "first_words"))
-    return joined.select("doc", "first", "chain", "words", "first_words").mapInArrow(
+    found = joined.select("doc", "first", "chain", "words", "first_words").mapInArrow(
         compare, "doc_id long, start long, length long, first_doc_id long, first_start long, first_length long, matched long")
+    end = F.col("start") + F.col("length")
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("length"), "first_doc_id", "first_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return found.withColumn("covered", F.max(end).over(earlier)).where(F.col("covered").isNull() | (end > F.col("covered"))).drop(
+        "covered")
