@@ -66,11 +66,28 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to a fresh work folder and read it back, which cuts its lineage.
+class WorkTables:
+    """The intermediate tables of one job; each can be removed once a later one has taken its place."""
+
+    def __init__(self) -> None:
+        self._paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write a table to a fresh work folder and read it back, which cuts its lineage.
+
+        Unlike a checkpoint, the table read back has a plan of its own, so plans stay small in loops.
+        """
+        path = self._paths[purpose] = new_work_dir(df.sparkSession, purpose)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Unlike a checkpoint, the table read back has a plan of its own, so plans stay small in loops.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    def remove(self, spark: SparkSession, *purposes: str) -> None:
+        """Remove tables that this job wrote and no longer reads."""
+        for purpose in purposes:
+            path = spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(purpose))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table that lasts beyond its job to a fresh work folder and read it back."""
+    return WorkTables().write(df, purpose)
