@@ -2,7 +2,7 @@
 
 The seeds of a text are runs of five words; one run in ``SEED_SHARE`` is a seed, chosen by its hash
 alone, so a copy has the same seeds wherever its words are unchanged.  Seeds that occur in one document
-only are dropped.  Each remaining seed is paired with the next one at least ``REACHES`` words later.
+only are dropped.  Each remaining seed is paired with the next one at least ``REACH`` words later.
 These spans link a document to the first document that holds the same span and to the last one before
 it, so a passage in many documents makes two links per document, and documents that hold only a part
 of it do not hide the whole copies.
@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.similarity_join import SHINGLE_WORDS, shingle_runs, word_hashes
-from shopflow.session import materialize
+from shopflow.session import WorkTables
 
 SEED_SHARE = 4
-REACHES = (20, 40)
+REACH = 20
 SEED_GAIN = 40.0
 GAP_COST = 0.5
 MIN_WORDS = 50
@@ -52,15 +52,15 @@ def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[places].view(np.int64), places.astype(np.int32)
 
 
-def find_spans(seeds: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hashes, starts and ends of the spans between seeds, which are given by ascending place."""
-    for reach in REACHES:
-        ends = np.searchsorted(places, places + reach)
-        starts = np.flatnonzero(ends < len(places))
-        starts = starts[places[ends[starts]] <= places[starts] + 2 * reach]
-        ends = ends[starts]
-        keys = seeds[starts].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + seeds[ends].view(np.uint64)
-        yield keys.view(np.int64), places[starts], places[ends]
+def find_spans(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the distinct spans between seeds, which are given by ascending place."""
+    ends = np.searchsorted(places, places + REACH)
+    starts = np.flatnonzero(ends < len(places))
+    starts = starts[places[ends[starts]] <= places[starts] + 2 * REACH]
+    ends = ends[starts]
+    keys = seeds[starts].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + seeds[ends].view(np.uint64)
+    keys, kept = np.unique(keys, return_index=True)
+    return keys.view(np.int64), places[starts[kept]], places[ends[kept]]
 
 
 def best_chains(matches: list[Match]) -> list[list[Match]]:
@@ -132,21 +132,24 @@ def cut_passages(pairs: list[Match], min_matched: float) -> Iterator[tuple[Match
         yield pairs[first], pairs[best_end], best_end - first + 1
 
 
-def _link_spans(spans: DataFrame) -> DataFrame:
-    """Every span beside the same span in the first document that holds it and in the last one before its own.
+def _link_spans(spans: DataFrame, tables: WorkTables) -> DataFrame:
+    """Matching places of every span and of the same span in its first document and in the last one before its own.
 
-    Spans in many documents are dealt into groups, each with its own order, so none is sorted in one task.
+    A span in more than ``GROUP_ROWS`` documents is dealt into groups, so that no task sorts them all.
+    Each group has its own order, and the first document of all is linked with every group.
     """
-    place = F.struct("start", "end")
-    held = spans.groupBy("span", "doc").agg(F.min(place).alias("at"))
-    origins = held.groupBy("span").agg(F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("holders"))
-    known = held.join(origins.where("holders > 1"), "span")
-    group = F.pmod(F.xxhash64("doc"), F.ceil(F.col("holders") / GROUP_ROWS))
-    before = F.lag(F.struct("doc", "at")).over(Window.partitionBy("span", group).orderBy("doc"))
-    sources = F.array_distinct(F.array_compact(F.array("origin", before)))
-    return known.select("doc", "at", sources.alias("sources")).select("doc", "at", F.explode("sources").alias("source")).where(
-        "source.doc < doc").select("doc", F.col("source.doc").alias("first"), F.explode(F.array(*[
-            F.struct(F.col(f"at.{end}").alias("place"), F.col(f"source.at.{end}").alias("first_place"))
+    held = F.struct("doc", "start", "end")
+    many = spans.groupBy("span").count().where(F.col("count") > GROUP_ROWS)
+    origins = tables.write(
+        spans.join(many, "span").groupBy("span", "count").agg(F.min(held).alias("origin")), "common-spans")
+    dealt = spans.join(origins, "span", "left").withColumn(
+        "group", F.coalesce(F.pmod(F.xxhash64("doc"), F.ceil(F.col("count") / GROUP_ROWS)), F.lit(0)))
+    order = Window.partitionBy("span", "group").orderBy("doc", "start", "end")
+    sources = F.array("origin", F.first(held).over(order), F.lag(held).over(order))
+    links = dealt.repartition("span", "group").withColumn("sources", F.array_distinct(F.array_compact(sources)))
+    return links.withColumn("source", F.explode("sources")).where("source.doc < doc").select(
+        "doc", F.col("source.doc").alias("first"), F.explode(F.array(*[
+            F.struct(F.col(end).alias("place"), F.col(f"source.{end}").alias("first_place"))
             for end in ("start", "end")])).alias("match"))
 
 
@@ -157,6 +160,7 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
     ``doc_id``, ``start`` and ``length`` (in words) place the later copy, ``first_doc_id``,
     ``first_start`` and ``first_length`` the earlier one; ``matched`` words agree.
     """
+    spark, tables = docs.sparkSession, WorkTables()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("body")).where("doc is not null")
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,23 +171,23 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
                     [pa.array(seeds), pa.array(np.full(len(seeds), doc, np.int64)), pa.array(places)],
                     ["seed", "doc", "place"])
 
-    seeds = materialize(texts.mapInArrow(seed, "seed long, doc long, place int"), "passage-seeds")
-    repeated = materialize(
-        seeds.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("seed"),
-        "repeated-seeds")
+    seeds = tables.write(texts.mapInArrow(seed, "seed long, doc long, place int"), "passage-seeds")
+    repeated = tables.write(
+        seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated-seeds")
     by_doc = seeds.join(repeated, "seed").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("seeds"))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, found in zip(batch["doc"].to_pylist(), batch["seeds"]):
                 held = found.values
-                for spans, starts, ends in find_spans(held.field("seed").to_numpy(), held.field("place").to_numpy()):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(spans), pa.array(np.full(len(spans), doc, np.int64)), pa.array(starts), pa.array(ends)],
-                        ["span", "doc", "start", "end"])
+                spans, starts, ends = find_spans(held.field("seed").to_numpy(), held.field("place").to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(spans), pa.array(np.full(len(spans), doc, np.int64)), pa.array(starts), pa.array(ends)],
+                    ["span", "doc", "start", "end"])
 
-    spans = materialize(by_doc.mapInArrow(pair, "span long, doc long, start int, end int"), "passage-spans")
-    linked = _link_spans(spans).groupBy("doc", "first").agg(F.collect_set("match").alias("matches"))
+    spans = tables.write(by_doc.mapInArrow(pair, "span long, doc long, start int, end int"), "passage-spans")
+    tables.remove(spark, "passage-seeds", "repeated-seeds")
+    linked = _link_spans(spans, tables).groupBy("doc", "first").agg(F.collect_set("match").alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,25 +201,26 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
                 {"doc": pa.int64(), "first": pa.int64(),
                  "chain": pa.list_(pa.struct({"place": pa.int32(), "first_place": pa.int32()}))}))
 
-    chains = materialize(
+    chains = tables.write(
         linked.mapInArrow(chain, "doc long, first long, chain array<struct<place int, first_place int>>"), "passage-chains")
+    tables.remove(spark, "passage-spans", "common-spans")
     bounds = chains.select(
         "doc", "first", *[F.element_at("chain", at)[name].alias(f"{name}_{end}")
                           for end, at in (("from", 1), ("to", -1)) for name in ("place", "first_place")])
-    needed = bounds.select(F.col("doc").alias("owner"), F.col("place_from").alias("from"), F.col("place_to").alias("to")).union(
-        bounds.select("first", "first_place_from", "first_place_to")).groupBy("owner").agg(
-            F.collect_set(F.struct("from", "to")).alias("ranges"))
+    ends = bounds.select(F.col("doc").alias("owner"), F.col("place_from").alias("from"), F.col("place_to").alias("to")).union(
+        bounds.select("first", "first_place_from", "first_place_to"))
+    needed = tables.write(ends.groupBy("owner").agg(F.collect_set(F.struct("from", "to")).alias("ranges")), "passage-ends")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owner, ranges, body in zip(batch["owner"].to_pylist(), batch["ranges"].to_pylist(), batch["body"]):
-                words = word_hashes(body.as_py())
+                words = word_hashes(body.as_py()).astype(np.uint32)
                 yield pa.RecordBatch.from_pylist(
                     [{"owner": owner, **ends, "words": words[max(0, ends["from"] - MARGIN):ends["to"] + SHINGLE_WORDS + MARGIN].tobytes()}
                      for ends in ranges],
                     schema=pa.schema({"owner": pa.int64(), "from": pa.int32(), "to": pa.int32(), "words": pa.binary()}))
 
-    passages = materialize(
+    passages = tables.write(
         needed.join(texts, F.col("owner") == F.col("doc")).select("owner", "ranges", "body")
         .mapInArrow(cut, "owner long, from int, to int, words binary"), "passage-words")
 
@@ -224,7 +229,7 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                one, other = (np.frombuffer(row[name], np.uint64).tolist() for name in ("words", "first_words"))
+                one, other = (np.frombuffer(row[name], np.uint32).tolist() for name in ("words", "first_words"))
                 shift = max(0, row["chain"][0]["place"] - MARGIN), max(0, row["chain"][0]["first_place"] - MARGIN)
                 found = [(m["place"] - shift[0], m["first_place"] - shift[1]) for m in row["chain"]]
                 for start, end, matched in cut_passages(align(one, other, found), min_matched):
