@@ -1,8 +1,8 @@
-"""What happened to each product on each day: views, carts, favours, comments, coupons, orders and revenue."""
+"""What happened to each product on each day, and which products are bought together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.revenue import MONEY
@@ -24,3 +24,25 @@ def product_board(events: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     return both.groupBy("day", "product_id").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
           for name, kind in (*((name, "bigint") for name in (*ACTIONS, "orders", "units")), ("revenue", MONEY))])
+
+
+def related_products(lines: DataFrame, min_together: int = 2, top: int = 10) -> DataFrame:
+    """For each product, the ``top`` others that share the most orders with it, for the orders both have.
+
+    ``score`` is the number of shared orders over the geometric mean of both order counts.  Products
+    rank by its square times their own order count, a quotient of whole numbers, so equal scores tie exactly.
+    """
+    held = lines.where("order_id <> '' AND sku_id <> ''").select("order_id", "sku_id").distinct()
+    counts = held.groupBy("sku_id").agg(F.count("*").alias("orders"))
+    one, other = held.toDF("order_id", "low"), held.toDF("order_id", "high")
+    pairs = one.join(other, "order_id").where("low < high").groupBy("low", "high").agg(
+        F.count("*").alias("together")).where(F.col("together") >= min_together)
+    both = pairs.select(F.explode(F.array(F.struct(F.col("low").alias("sku_id"), F.col("high").alias("related_sku_id")),
+                                          F.struct(F.col("high").alias("sku_id"), F.col("low").alias("related_sku_id")))).alias("p"),
+                        "together").select("p.*", "together")
+    counted = both.join(counts, "sku_id").join(counts.toDF("related_sku_id", "related_orders"), "related_sku_id")
+    closest = Window.partitionBy("sku_id").orderBy(
+        F.desc(F.col("together") * F.col("together") / F.col("related_orders")), F.desc("together"), "related_sku_id")
+    score = F.col("together") / F.sqrt(F.col("orders").cast("double") * F.col("related_orders"))
+    return counted.select("sku_id", "related_sku_id", "together", score.alias("score"),
+                          F.row_number().over(closest).alias("rank")).where(F.col("rank") <= top)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import changes, funnel, payments, profiles, revenue
+from shopflow.operators import changes, funnel, payments, products, profiles, revenue
 from shopflow.operators.keyed import pick_per_key
 from shopflow.operators.logs import parse_events, parse_launches
 from shopflow.session import new_work_dir
@@ -128,6 +128,10 @@ def payment_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
     return payments.reconcile_payments(payments.payments(binlog), changes.order_current_state(binlog))
 
 
+def related_products_query(spark: SparkSession, folder: str) -> DataFrame:
+    return products.related_products(parse_order_lines_query(spark, folder))
+
+
 def purchase_funnel_query(spark: SparkSession, folder: str) -> DataFrame:
     app_log = read_app_log(spark, folder)
     steps = funnel.funnel_steps(parse_launches(app_log, dedupe=False), parse_events(app_log, dedupe=False), orders(spark, folder))

@@ -600,6 +600,17 @@ FROM (
   FROM sold GROUP BY day, product_id)
 WHERE product_id <> '' GROUP BY day, product_id"""
 
+RELATED_PRODUCTS_SQL = f"""
+WITH held AS (SELECT DISTINCT order_id, sku_id FROM ({PARSE_ORDER_LINES_SQL}) WHERE order_id <> '' AND sku_id <> ''),
+counts AS (SELECT sku_id, count(*) AS n FROM held GROUP BY sku_id),
+pairs AS (SELECT a.sku_id, b.sku_id AS related_sku_id, count(*) AS together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku_id <> b.sku_id GROUP BY ALL HAVING count(*) >= 2),
+ranked AS (SELECT p.*, p.together / sqrt(a.n * b.n) AS score,
+                  CAST(row_number() OVER (PARTITION BY p.sku_id ORDER BY p.together * p.together / b.n DESC, p.together DESC,
+                                          p.related_sku_id) AS INTEGER) AS rank
+           FROM pairs p JOIN counts a ON a.sku_id = p.sku_id JOIN counts b ON b.sku_id = p.related_sku_id)
+SELECT sku_id, related_sku_id, together, score, rank FROM ranked WHERE rank <= 10"""
+
 SQL_BY_QUERY = {
     "parse_launches": PARSE_LAUNCHES_SQL,
     "parse_events": PARSE_EVENTS_SQL,
@@ -662,6 +673,7 @@ SQL_BY_QUERY = {
     "level_revenue": LEVEL_REVENUE_SQL,
     "purchase_funnel": PURCHASE_FUNNEL_SQL,
     "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+    "related_products": RELATED_PRODUCTS_SQL,
 }
 
 

@@ -63,6 +63,7 @@ BATCH_QUERIES = {
     "level_revenue": orders.level_revenue_query,
     "purchase_funnel": orders.purchase_funnel_query,
     "payment_reconciliation": orders.payment_reconciliation_query,
+    "related_products": orders.related_products_query,
 }
 
 

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.operators import activity, alerts, funnel, profiles, search, search_index, suspects, visits
+from shopflow.operators import activity, alerts, funnel, products, profiles, search, search_index, suspects, visits
 from shopflow.operators.changes import USER_FIELDS
 from shopflow.operators.logs import parse_events, stamp_logs
 from shopflow.plans.logs import archive_logs_query
@@ -104,3 +104,10 @@ def test_alerts_concern_orders_from_their_window_to_a_day_later(spark):
                                    "id string, user_id string, create_time string, total_amount int")
     got = {r.order_id: (r.alerts, r.alert_id) for r in suspects.suspect_orders(found, orders).collect()}
     assert got == {"first": (3, "a:1"), "last": (2, "a:1")}
+
+
+def test_related_products_share_orders(spark):
+    """Products with 4 and 9 orders, 3 of them shared; a repeated line and lines without ids count for nothing."""
+    rows = [(f"a{i}", "p") for i in range(4)] + [(f"a{i}", "q") for i in (1, 2, 3)] + [(f"b{i}", "q") for i in range(6)]
+    lines = spark.createDataFrame([*rows, rows[1], ("a1", "r"), ("", "p"), ("a2", None)], "order_id string, sku_id string")
+    assert sorted(map(tuple, products.related_products(lines).collect())) == [("p", "q", 3, 0.5, 1), ("q", "p", 3, 0.5, 1)]
