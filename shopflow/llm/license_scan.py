@@ -20,26 +20,30 @@ from pyspark.sql import functions as F
 from shopflow.llm.columns import bind
 from shopflow.llm.license_texts import LICENSE_TEXTS
 
-COPYRIGHT_LINES = (r"(?m)^[ \t]*(?:(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|[\[<]?(?:year|yyyy)|\d{4}).*"
+COPYRIGHT_LINES = (r"(?m)^[ \t*#/;]*(?:(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|[\[<]?(?:year|yyyy)|.*\b(?:19|20)\d\d\b).*"
                    r"|all rights reserved\.?[ \t]*)$")
-# British and older spellings, and the form that stands for both.
+# British and older spellings, and the form that stands for both, without punctuation.
 SPELLINGS = (
-    ("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
-    ("copyright owner", "copyright holder"), ("https://", "http://"),
+    ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
+    ("copyright owner", "copyright holder"), ("https ", "http "),
 )
 
 
+def one_spelling(plain: Column) -> Column:
+    """Canonical words with one spelling for those that have several."""
+    return reduce(lambda column, pair: F.replace(column, *map(F.lit, pair)), SPELLINGS, plain)
+
+
 def canonical_lines(text: Column) -> Column:
-    """The canonical form of each line that holds a letter or digit."""
-    plain = reduce(lambda column, pair: F.replace(column, *map(F.lit, pair)), SPELLINGS, F.lower(text))
-    plain = F.regexp_replace(plain, COPYRIGHT_LINES, "")
+    """Each line that holds a letter or digit, in lower case and without punctuation."""
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINES, "")
     lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), "\n")
     return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digest(lines: Column) -> Column:
     """Digest of the whole canonical text; null for a text without letters and digits."""
-    return F.when(F.size(lines) > 0, F.sha2(F.array_join(lines, " "), 256))
+    return F.when(F.size(lines) > 0, F.sha2(one_spelling(F.array_join(lines, " ")), 256))
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -56,7 +60,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     notices = F.array(*map(F.lit, names))
 
     def scan(lines: Column) -> Column:
-        found = F.array_intersect(F.transform(lines, lambda line: F.sha2(line, 256)), notices)
+        found = F.array_intersect(F.transform(lines, lambda line: F.sha2(one_spelling(line), 256)), notices)
         return F.struct(digest(lines).alias("digest"),
                         F.array_sort(F.array_distinct(F.transform(found, lambda x: name_of[x]))).alias("notice_ids"))
 
