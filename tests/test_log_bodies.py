@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from shopflow.operators.logs import parse_events
 from shopflow.functions.dates import parse_exact_date
 from shopflow.operators.logs import log_rejects, parse_launches, stamp_logs
 from shopflow.operators.sales import join_order_lines, unmatched_order_lines
@@ -72,3 +73,9 @@ def test_every_line_is_matched_or_unmatched_to_the_microsecond(spark):
     lines = spark.createDataFrame([(str(i), "1", at(g)) for i, g in enumerate(gaps)], "id string, order_id string, ingest_ts timestamp")
     matched = {r.order_detail_id for r in join_order_lines(orders, lines).collect()}
     assert (matched, {r.order_detail_id for r in unmatched_order_lines(orders, lines).collect()}) == ({"0"}, {"1", "2"})
+
+
+def test_a_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([(1, "c", None, "{}")], "log_offset long, collector string, recv_ts timestamp, body string")
+    plan = parse_events(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(body") == 1
