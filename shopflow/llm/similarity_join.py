@@ -7,8 +7,9 @@ All sets are put in one order, rarest shingle first, and a set is indexed under
 two linked sets share so much that the first shingle they have in common lies there in both.  A
 shingle's place in the order also tells how many rarer ones the other set lacks, so sets that meet at
 late places cannot link.  Pages of one template therefore do not become candidates for the
-template's sake: what is their own comes first and uses up the allowance.  Frequent shingles are
-counted on a sample; the counts decide only the order, so the result does not depend on them.
+template's sake: what is their own comes first and uses up the allowance.  The shingles of all texts are
+counted, in ``COUNT_CELLS`` cells by their hash, so the counts take the same room however many there
+are.  They decide only the order, so the result does not depend on shingles that share a cell.
 
 Equal sets count as one.  Sets that share an indexed shingle form a group.  First, each is compared
 with its neighbours in the group and with the group's first member, which is every pair in groups up to
@@ -41,8 +42,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 GROUP_NEIGHBOURS = 8
 SKETCH_BITS = 2048
-SAMPLED_SHINGLES = 16_000_000
-FREQUENT = 4
+COUNT_CELLS = 1 << 22
+COUNT_PARTS = 64
 BUCKET_SHINGLES = 3_000_000
 BUFFERED_ENTRIES = 1_000_000
 COMPARED_AT_ONCE = 100_000
@@ -83,13 +84,15 @@ def least_common(size: np.ndarray, other: np.ndarray, threshold: float) -> np.nd
     return np.ceil(threshold / (1 + threshold) * (size + other) - 1e-6)
 
 
-def rarest_shingles(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    """The cell in which each shingle is counted."""
+    return (_mix(shingles) % np.uint64(COUNT_CELLS)).astype(np.int64)
+
+
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
     """The shingles under which a non-empty set is indexed, in the common order."""
     kept = len(shingles) - int(np.ceil(threshold * len(shingles) - 1e-6)) + 1
-    if not len(frequent):
-        return shingles[:kept]
-    found = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-    return shingles[np.argsort(np.where(frequent[found] == shingles, counts[found], 0), kind="stable")[:kept]]
+    return shingles[np.argsort(counts[_cells(shingles)], kind="stable")[:kept]]
 
 
 def _set_keys(shingles: np.ndarray) -> tuple[int, int]:
@@ -122,22 +125,42 @@ def describe_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         describe, "doc_id long, n_shingles long, key long, check long, sketch binary")
 
 
-def _count_frequent(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shingles that many texts of a sample hold, and in how many; at most a fixed number."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(texts: DataFrame) -> np.ndarray:
+    """For every cell, how many times a text holds a shingle of that cell; all texts count."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting, held = np.zeros(COUNT_CELLS, np.int64), [], 0
         for batch in batches:
             for body in batch["body"]:
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(body.as_py()).view(np.int64))], ["shingle"])
+                waiting.append(_cells(shingle_set(body.as_py())))
+                held += len(waiting[-1])
+                if held > COUNT_CELLS:
+                    counts += np.bincount(np.concatenate(waiting), minlength=COUNT_CELLS)
+                    waiting, held = [], 0
+        if waiting:
+            counts += np.bincount(np.concatenate(waiting), minlength=COUNT_CELLS)
+        if counts.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(COUNT_PARTS), pa.int32()),
+                 pa.array([part.astype(np.uint32).tobytes() for part in np.split(counts, COUNT_PARTS)], pa.binary())], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
+        if sums:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sums), pa.int32()),
+                 pa.array([np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in sums.values()], pa.binary())], ["part", "counts"])
 
-    share = int(1_000_000 * min(1.0, SAMPLED_SHINGLES / max(1, total)))
-    sample = texts.select("body").where(F.pmod(F.xxhash64("body"), F.lit(1_000_000)) < share)
-    counted = sample.mapInArrow(cut, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT).toArrow()
-    shingles, counts = counted["shingle"].to_numpy().view(np.uint64), counted["count"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], counts[order]
+    schema = "part int, counts binary"
+    total = np.zeros((COUNT_PARTS, COUNT_CELLS // COUNT_PARTS), np.uint32)
+    for row in texts.select("body").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+        total[row["part"]] = np.frombuffer(row["counts"], np.uint32)
+    return total.ravel()
 
 
-def _index_documents(docs: DataFrame, buckets: int, threshold: float, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
+def _index_documents(docs: DataFrame, buckets: int, threshold: float, counts: np.ndarray) -> DataFrame:
     """Deal the index entries of all sets into buckets; a task packs those of one bucket into one row."""
     def deal(rows: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
         shingle = _mix(np.concatenate([s for _, s in rows.values()]))
@@ -161,7 +184,7 @@ def _index_documents(docs: DataFrame, buckets: int, threshold: float, frequent:
             for body in batch["body"]:
                 shingles = shingle_set(body.as_py())
                 if len(shingles) and (key := _set_keys(shingles)[0]) not in rows:
-                    rows[key] = len(shingles), rarest_shingles(shingles, frequent, counts, threshold)
+                    rows[key] = len(shingles), rarest_shingles(shingles, counts, threshold)
                     held += len(rows[key][1])
                 if held > BUFFERED_ENTRIES:
                     yield deal(rows)
@@ -287,7 +310,7 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(64, total // BUCKET_SHINGLES)
     groups = materialize(
-        _index_documents(texts.select("body"), buckets, threshold, *_count_frequent(texts, total)).groupBy("bucket")
+        _index_documents(texts.select("body"), buckets, threshold, _count_shingles(texts)).groupBy("bucket")
         .applyInArrow(lambda table: _pair_neighbours(table, threshold),
                       "bucket int, a long, b long, mark long, size long, place long, kin long"), "shingle-groups")
     sketches = distinct.select("key", "n", "sketch")
