@@ -159,13 +159,14 @@ def sale_report(sales_day: DataFrame, keyword: str | None, page: int, size: int)
 def serve_search_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """Answer every recorded keyword-search call in one batch.
 
-    A call names a day, a keyword, a page (from 1) and a page size.  Calls
-    meet sale rows through their shared tokens: both sides are exploded into
-    (day, token) rows and equi-joined, so a call only ever meets rows it
+    A call names a day, a keyword, a page (from 1) and a page size.  Calls for
+    one day with the same tokens are one search, which is scored once however often it is
+    called.  Searches meet sale rows through their shared tokens: both sides are exploded into
+    (day, token) rows and equi-joined, so a search only ever meets rows it
     matches.  BM25 statistics come from per-day and per-(day, token)
-    aggregates.  Ranks are computed per call with a window whose limit (the
+    aggregates.  Ranks are computed per search with a window whose limit (the
     deepest page end over all calls) lets Spark keep only that many rows per
-    call in each task before the shuffle.
+    search in each task before the shuffle.
 
     One row per call: ``status`` is ``ok``, ``bad_date`` (not exactly a valid
     yyyy-MM-dd) or ``bad_page`` (page or size missing or below 1); for
@@ -176,14 +177,16 @@ def serve_search_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
 
     day = parse_exact_date("req_date")
     page, size = F.col("start_page").cast("long"), F.col("page_size").cast("long")
+    keyword_set = F.array_distinct(F.coalesce(tokens("keyword"), F.array().cast("array<string>")))
     calls = (requests.where(F.col("endpoint") == F.lit("sale_detail"))
-             .select("request_id", day.alias("dt"), "keyword", page.alias("page"), size.alias("size"),
+             .select("request_id", day.alias("dt"), page.alias("page"), size.alias("size"),
+                    F.array_join(F.array_sort(keyword_set), " ").alias("search"),
                      F.when(day.isNull(), F.lit("bad_date"))
                      .when(page.isNull() | size.isNull() | (page < 1) | (size < 1), F.lit("bad_page"))
                      .otherwise(F.lit("ok")).alias("status")))
     good = calls.where(F.col("status") == F.lit("ok"))
-    call_tokens = good.select("request_id", "dt", F.explode(F.array_distinct(
-        F.coalesce(tokens("keyword"), F.array().cast("array<string>")))).alias("t")).distinct()
+    search = ["dt", "search"]
+    search_tokens = good.where("search <> ''").select(*search).distinct().select(*search, F.explode(F.split("search", " ")).alias("t"))
 
     days = good.select("dt").distinct()
     day_rows = (sales.join(days, "dt", "left_semi")
@@ -191,25 +194,25 @@ def serve_search_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
                         F.coalesce(tokens("sku_name"), F.array().cast("array<string>")).alias(_TOK)))
     stats = day_rows.groupBy("dt").agg(F.count(F.lit(1)).cast("double").alias("_n"),
                                        F.avg(F.size(_TOK).cast("double")).alias("_avgdl"))
+    wanted_terms = search_tokens.select("dt", "t").distinct()
     term_rows = (day_rows.select("dt", "order_id", "order_detail_id", F.size(_TOK).alias("_dl"),
                                  F.explode(_TOK).alias("t"))
+                 .join(wanted_terms, ["dt", "t"], "left_semi")
                  .groupBy("dt", "t", "order_id", "order_detail_id", "_dl")
                  .agg(F.count(F.lit(1)).cast("double").alias("_tf")))
-    wanted_terms = call_tokens.select("dt", "t").distinct()
-    doc_freq = (term_rows.join(wanted_terms, ["dt", "t"], "left_semi")
-                .groupBy("dt", "t").agg(F.count(F.lit(1)).cast("double").alias("_df")))
+    doc_freq = term_rows.groupBy("dt", "t").agg(F.count(F.lit(1)).cast("double").alias("_df"))
     idf = F.log(F.lit(1.0) + (F.col("_n") - F.col("_df") + F.lit(0.5)) / (F.col("_df") + F.lit(0.5)))
     norm = F.col("_tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("_dl") / F.col("_avgdl"))
-    scored = (call_tokens.join(term_rows, ["dt", "t"])
+    scored = (search_tokens.join(term_rows, ["dt", "t"])
               .join(doc_freq, ["dt", "t"]).join(stats, "dt")
-              .groupBy("request_id", "order_id", "order_detail_id")
+              .groupBy(*search, "order_id", "order_detail_id")
               .agg(F.round(F.sum(idf * F.col("_tf") * F.lit(K1 + 1) / norm), 6).alias("score")))
-    totals = scored.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("total"))
+    totals = scored.groupBy(*search).agg(F.count(F.lit(1)).cast("long").alias("total"))
     deepest = good.agg(F.max(F.col("page") * F.col("size"))).first()[0] or 0
-    order = Window.partitionBy("request_id").orderBy(*rank_order())
+    order = Window.partitionBy(*search).orderBy(*rank_order())
     ranked = (scored.withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= F.lit(deepest))
-              .join(good.select("request_id", "page", "size"), "request_id")
+              .join(good.select("request_id", *search, "page", "size"), search)
               .where((F.col("rank") > (F.col("page") - 1) * F.col("size"))
                      & (F.col("rank") <= F.col("page") * F.col("size")))
               .join(day_rows.select("order_id", "order_detail_id", "sku_name").distinct(),
@@ -218,7 +221,7 @@ def serve_search_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("rank").cast("int").alias("rank"), "order_id", "order_detail_id", "sku_name", "score")))
         .alias("hits"))
     ok = F.col("status") == F.lit("ok")
-    return (calls.join(totals, "request_id", "left").join(pages, "request_id", "left")
+    return (calls.join(totals, search, "left").join(pages, "request_id", "left")
             .select("request_id", "status",
                     F.when(ok, F.coalesce("total", F.lit(0))).cast("long").alias("total"),
                     F.when(ok, F.coalesce("hits", F.array())).alias("hits")))
