@@ -132,17 +132,23 @@ def cut_passages(pairs: list[Match], min_matched: float) -> Iterator[tuple[Match
         yield pairs[first], pairs[best_end], best_end - first + 1
 
 
+def _repeated(seeds: DataFrame) -> DataFrame:
+    """The seeds that occur more than once, found with one shuffle of all seeds."""
+    return seeds.withColumn("count", F.count("*").over(Window.partitionBy("seed"))).where("count > 1").drop("count")
+
+
 def _link_spans(spans: DataFrame, tables: WorkTables) -> DataFrame:
     """Matching places of every span and of the same span in its first document and in the last one before its own.
 
     A span in more than ``GROUP_ROWS`` documents is dealt into groups, so that no task sorts them all.
     Each group has its own order, and the first document of all is linked with every group.
+    There is at most one such span in ``GROUP_ROWS`` rows, few enough to send them to all tasks.
     """
     held = F.struct("doc", "start", "end")
     many = spans.groupBy("span").count().where(F.col("count") > GROUP_ROWS)
     origins = tables.write(
-        spans.join(many, "span").groupBy("span", "count").agg(F.min(held).alias("origin")), "common-spans")
-    dealt = spans.join(origins, "span", "left").withColumn(
+        spans.join(F.broadcast(many), "span").groupBy("span", "count").agg(F.min(held).alias("origin")), "common-spans")
+    dealt = spans.join(F.broadcast(origins), "span", "left").withColumn(
         "group", F.coalesce(F.pmod(F.xxhash64("doc"), F.ceil(F.col("count") / GROUP_ROWS)), F.lit(0)))
     order = Window.partitionBy("span", "group").orderBy("doc", "start", "end")
     sources = F.array("origin", F.first(held).over(order), F.lag(held).over(order))
@@ -171,10 +177,8 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
                     [pa.array(seeds), pa.array(np.full(len(seeds), doc, np.int64)), pa.array(places)],
                     ["seed", "doc", "place"])
 
-    seeds = tables.write(texts.mapInArrow(seed, "seed long, doc long, place int"), "passage-seeds")
-    repeated = tables.write(
-        seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated-seeds")
-    by_doc = seeds.join(repeated, "seed").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("seeds"))
+    seeds = texts.mapInArrow(seed, "seed long, doc long, place int")
+    by_doc = _repeated(seeds).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("seeds"))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +190,6 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
                     ["span", "doc", "start", "end"])
 
     spans = tables.write(by_doc.mapInArrow(pair, "span long, doc long, start int, end int"), "passage-spans")
-    tables.remove(spark, "passage-seeds", "repeated-seeds")
     linked = _link_spans(spans, tables).groupBy("doc", "first").agg(F.collect_set("match").alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

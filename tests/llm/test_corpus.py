@@ -15,6 +15,7 @@ from shopflow.llm import (
     url_filters, warc)
 from shopflow.llm.license_texts import LICENSE_TEXTS
 from shopflow.llm.tokens import read_tokenizer, text_encoder
+from shopflow.session import WorkTables
 
 SCHEMA = "doc_id long, text string, source string, start long"
 
@@ -160,6 +161,26 @@ def test_passages_with_regular_changes_are_found(spark):
     assert all(r.matched >= 0.75 * max(r.length, r.first_length) for r in rows)
 
 
+def test_seeds_and_spans_are_shuffled_once_to_be_linked(spark):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    seeds = spark.createDataFrame([(5, 1, 0), (5, 2, 3), (6, 1, 4), (7, 3, 1), (7, 3, 9)], "seed long, doc long, place int")
+    repeated = passage_dedup._repeated(seeds)
+    assert plan(repeated).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, repeated.collect())) == [(5, 1, 0), (5, 2, 3), (7, 3, 1), (7, 3, 9)]
+
+    spans = spark.createDataFrame([(5, 1, 0, 20), (5, 2, 3, 23), (6, 1, 4, 24)], "span long, doc long, start int, end int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = passage_dedup._link_spans(spans, WorkTables())
+        assert plan(links).count("Exchange hashpartitioning") == 1
+        assert sorted((r.doc, r.first, *r.match) for r in links.collect()) == [(2, 1, 3, 0), (2, 1, 23, 20)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_documents_with_parts_of_a_passage_do_not_hide_whole_copies(spark):
     rng = random.Random(15)
     passages = [words(rng, 60, 10**6) for _ in range(30)]
