@@ -207,25 +207,38 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
     chains = tables.write(
         linked.mapInArrow(chain, "doc long, first long, chain array<struct<place int, first_place int>>"), "passage-chains")
     tables.remove(spark, "passage-spans", "common-spans")
-    bounds = chains.select(
-        "doc", "first", *[F.element_at("chain", at)[name].alias(f"{name}_{end}")
-                          for end, at in (("from", 1), ("to", -1)) for name in ("place", "first_place")])
-    ends = bounds.select(F.col("doc").alias("owner"), F.col("place_from").alias("from"), F.col("place_to").alias("to")).union(
-        bounds.select("first", "first_place_from", "first_place_to"))
-    needed = tables.write(ends.groupBy("owner").agg(F.collect_set(F.struct("from", "to")).alias("ranges")), "passage-ends")
+    # A chain goes to its later text and meets the words there; an earlier text gets each of its ranges once.
+    ends = chains.select("*", *[F.element_at("chain", at)[place].alias(name) for name, place, at in (
+        ("from", "place", 1), ("to", "place", -1), ("first_from", "first_place", 1), ("first_to", "first_place", -1))])
+    later = ends.select(F.col("doc").alias("owner"), F.struct("from", "to", "first", "first_from", "first_to", "chain").alias("link"))
+    earlier = ends.select(F.col("first").alias("owner"), F.struct("first_from", "first_to").alias("range"))
+    needed = later.unionByName(earlier, allowMissingColumns=True).groupBy("owner").agg(
+        F.collect_list("link").alias("links"), F.collect_set("range").alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc", "first", "first_from", "first_to", "chain", "words"]
         for batch in batches:
-            for owner, ranges, body in zip(batch["owner"].to_pylist(), batch["ranges"].to_pylist(), batch["body"]):
-                words = word_hashes(body.as_py()).astype(np.uint32)
-                yield pa.RecordBatch.from_pylist(
-                    [{"owner": owner, **ends, "words": words[max(0, ends["from"] - MARGIN):ends["to"] + SHINGLE_WORDS + MARGIN].tobytes()}
-                     for ends in ranges],
-                    schema=pa.schema({"owner": pa.int64(), "from": pa.int32(), "to": pa.int32(), "words": pa.binary()}))
+            for owner, links, ranges, body in zip(batch["owner"].to_pylist(), batch["links"], batch["ranges"], batch["body"]):
+                words, links, ranges = word_hashes(body.as_py()).astype(np.uint32), links.values, ranges.values
+
+                def between(starts: pa.Array, ends: pa.Array) -> pa.Array:
+                    return pa.array([words[max(0, start - MARGIN):end + SHINGLE_WORDS + MARGIN].tobytes()
+                                     for start, end in zip(starts.to_pylist(), ends.to_pylist())], pa.binary())
+
+                chain = links.field("chain")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([owner] * len(links), pa.int64()), *map(links.field, names[1:4]), chain,
+                     between(links.field("from"), links.field("to"))], names)
+                place = ranges.field("first_from"), ranges.field("first_to")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(ranges), pa.int64()), pa.array([owner] * len(ranges), pa.int64()), *place,
+                     pa.nulls(len(ranges), chain.type), between(*place)], names)
 
     passages = tables.write(
-        needed.join(texts, F.col("owner") == F.col("doc")).select("owner", "ranges", "body")
-        .mapInArrow(cut, "owner long, from int, to int, words binary"), "passage-words")
+        needed.join(texts, F.col("owner") == F.col("doc")).select("owner", "links", "ranges", "body").mapInArrow(
+            cut, "doc long, first long, first_from int, first_to int, chain array<struct<place int, first_place int>>, words binary"),
+        "passage-words")
+    tables.remove(spark, "passage-chains")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "first_doc_id", "first_start", "first_length", "matched"]
@@ -243,16 +256,12 @@ def find_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
-    def side(name: str, place: str, words: str) -> tuple[DataFrame, list]:
-        table = passages.toDF(f"{name}_owner", f"{name}_from", f"{name}_to", words)
-        ends = F.element_at("chain", 1)[place], F.element_at("chain", -1)[place]
-        return table, [F.col(name) == F.col(f"{name}_owner"), ends[0] == F.col(f"{name}_from"), ends[1] == F.col(f"{name}_to")]
-
-    joined = chains.join(*side("doc", "place", "words")).join(*side("first", "first_place", "first_words"))
+    firsts = passages.where("doc is null").select("first", "first_from", "first_to", F.col("words").alias("first_words"))
+    joined = passages.where("doc is not null").join(firsts, ["first", "first_from", "first_to"])
     found = joined.select("doc", "first", "chain", "words", "first_words").mapInArrow(
         compare, "doc_id long, start long, length long, first_doc_id long, first_start long, first_length long, matched long")
     end = F.col("start") + F.col("length")
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("length"), "first_doc_id", "first_start").rowsBetween(
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("length"), "first_doc_id", "first_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    return found.withColumn("covered", F.max(end).over(earlier)).where(F.col("covered").isNull() | (end > F.col("covered"))).drop(
+    return found.withColumn("covered", F.max(end).over(before)).where(F.col("covered").isNull() | (end > F.col("covered"))).drop(
         "covered")

@@ -181,6 +181,22 @@ def test_seeds_and_spans_are_shuffled_once_to_be_linked(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_words_of_passages_are_shuffled_once_to_be_compared(spark):
+    """One shuffle for each side of the comparison, and one to leave out passages inside others."""
+    rng = random.Random(16)
+    passage = words(rng, 60)
+    texts = [" ".join(words(rng, n) + passage) for n in (5, 9, 0)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = passage_dedup.find_passages(table(spark, texts))
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+        assert {(r.doc_id, r.start, r.length, r.first_doc_id, r.first_start) for r in found.collect()} == {
+            (1, 9, 60, 0, 5), (2, 0, 60, 0, 5)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_documents_with_parts_of_a_passage_do_not_hide_whole_copies(spark):
     rng = random.Random(15)
     passages = [words(rng, 60, 10**6) for _ in range(30)]
