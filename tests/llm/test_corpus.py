@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import (
     decontamination, id_coder, license_scan, line_dedup, packing, passage_dedup, quality, similarity_join, token_files,
-    url_filters, warc)
+    tokens, url_filters, warc)
 from shopflow.llm.license_texts import LICENSE_TEXTS
 from shopflow.llm.tokens import read_tokenizer, text_encoder
 from shopflow.session import WorkTables
@@ -230,6 +230,17 @@ def test_word_memory_gives_the_ids_of_the_whole_text(tokenizer_path):
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_accented_words_share_the_ids_of_their_letters(tokenizer_path, monkeypatch):
+    from tokenizers import Tokenizer
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path), tokens.TextEncoder(read_tokenizer(tokenizer_path))
+    encoder.encode("ÉTÉ!!")
+    assert {"été", "!!"} <= set(encoder._known)
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 3)
+    text = " ".join(a + b + c for a in "aÉßÿ×÷ªºµ'" for b in map(chr, range(33, 0x380)) for c in ("", "'S", "?"))
+    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder._known) <= 6
+
+
 def test_coded_blocks_come_back_and_shrink():
     rng = np.random.default_rng(6)
     blocks = [rng.zipf(1.5, n).clip(max=49_000) for n in (1, 2, 900, 4000)] + [np.tile([7, 48_000, 3], 800)]
