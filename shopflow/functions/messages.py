Log stamping: put the text of a message together once

Symptom: log_collect spent most of its time in the stage that stamps messages.
Evidence: each test of a message's text trimmed it and replaced its line breaks again, up to five times for a message. That stage took 102 task seconds over 0.06 GB.
Fix: stamped_body makes the text once, and replaces line breaks only where there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1763 -> 1596 s, shuffle 4.60 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 21.77 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10207 -> 6716 s, shuffle 27.66 -> 27.66 GB, spill 5.43 -> 5.44 GB, read 116.84 -> 110.61 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1782 -> 1313 s, shuffle 4.60 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 21.77 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -67,6 +67,13 @@ def trimmed(body: Column | str) -> Column:
     return F.trim(col, F.lit(WHITE_SPACE))
 
 
+def one_line(body: Column | str) -> Column:
+    """The body without line breaks, which can only stand between the tokens of JSON text."""
+    text = F.col(body) if isinstance(body, str) else body
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.when(has_breaks, F.translate(text, "\r\n", "  ")).otherwise(text)
+
+
 # The end of an object and another field after it, as between the fields of a body with nested objects.
 FIELD_AFTER_OBJECT = r'\}\s*,\s*"'
 

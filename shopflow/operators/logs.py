@@ -19,6 +19,7 @@ from shopflow.functions.messages import (
     LAUNCH_FIELDS,
     is_json_object,
     object_members,
+    one_line,
     parse_body,
     trimmed,
 )
@@ -98,18 +99,20 @@ def stamped_body(body: Column | str, ts_ms: Column, valid: Column | None = None)
     its text; from other bodies the outermost ts is taken out first.  ``valid`` is the
     caller's object check, when it already parsed the body.
     """
-    # Line breaks can only stand between JSON tokens; a stamped message is one line.
-    text = F.translate(trimmed(body), "\r\n", "  ")
     if valid is None:
         valid = is_json_object(parse_body(body))
     stamp = F.concat(F.lit('"ts":'), ts_ms.cast("string"), F.lit("}"))
-    plain = ~text.contains('"ts"') & ~text.contains("\\u")
-    empty = text.rlike(r"^\{\s*\}$")
-    others = F.filter(object_members(text), lambda member: ~member.rlike(TS_MEMBER))
-    return (F.when(~valid, F.lit(None).cast("string"))
-            .when(empty, F.concat(F.lit("{"), stamp))
-            .when(plain, F.concat(text.substr(F.lit(1), F.length(text) - 1), F.lit(","), stamp))
-            .otherwise(F.concat(F.lit("{"), F.concat_ws(",", F.concat(others, F.array(stamp))))))
+
+    def with_stamp(text: Column) -> Column:
+        plain = ~text.contains('"ts"') & ~text.contains("\\u")
+        empty = text.rlike(r"^\{\s*\}$")
+        others = F.filter(object_members(text), lambda member: ~member.rlike(TS_MEMBER))
+        return (F.when(empty, F.concat(F.lit("{"), stamp))
+                .when(plain, F.concat(text.substr(F.lit(1), F.length(text) - 1), F.lit(","), stamp))
+                .otherwise(F.concat(F.lit("{"), F.concat_ws(",", F.concat(others, F.array(stamp))))))
+
+    # The lambda keeps the line from being put together again for each look at it.
+    return F.when(valid, F.transform(F.array(trimmed(one_line(body))), with_stamp)[0])
 
 
 def stamp_logs(app_log: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -16,6 +16,7 @@ from shopflow.sources.replay import BINLOG_SCHEMA
 from shopflow.sources.tables import read_binlog
 from shopflow.streaming.changes import change_capture, read_published
 from shopflow.streaming.common import AVAILABLE_NOW, run_to_end
+from shopflow.streaming.logs import stamp_and_route
 from tests.builders import app_log, at
 
 BROKEN = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}],[{}', '{"a":1},"end_of_body":1}', "[{}]", "ping", "", "null", "7",
@@ -79,3 +80,8 @@ def test_a_message_is_parsed_once(spark):
     messages = spark.createDataFrame([(1, "c", None, "{}")], "log_offset long, collector string, recv_ts timestamp, body string")
     plan = parse_events(messages)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(body") == 1
+
+
+def test_the_text_of_a_stamped_message_is_made_once(spark):
+    plan = stamp_and_route(app_log(spark, [(1, at(1), "{}")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 2 and plan.count("translate(") == 1, "one for the parse, one for the stamp"
