@@ -13,10 +13,11 @@ from shopflow.operators.logs import log_rejects, parse_launches, stamp_logs
 from shopflow.operators.sales import join_order_lines, unmatched_order_lines
 from shopflow.operators.changes import change_messages
 from shopflow.sources.replay import BINLOG_SCHEMA
+from shopflow.sources import sinks
 from shopflow.sources.tables import read_binlog
 from shopflow.streaming.changes import change_capture, read_published
 from shopflow.streaming.common import AVAILABLE_NOW, run_to_end
-from shopflow.streaming.logs import stamp_and_route
+from shopflow.streaming.logs import log_collect, read_routed, stamp_and_route
 from tests.builders import app_log, at
 
 BROKEN = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}],[{}', '{"a":1},"end_of_body":1}', "[{}]", "ping", "", "null", "7",
@@ -85,3 +86,18 @@ def test_a_message_is_parsed_once(spark):
 def test_the_text_of_a_stamped_message_is_made_once(spark):
     plan = stamp_and_route(app_log(spark, [(1, at(1), "{}")]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("trim(") == 2 and plan.count("translate(") == 1, "one for the parse, one for the stamp"
+
+
+def test_later_batches_find_taken_offsets_without_removing_copies_first(spark, scratch, monkeypatch):
+    asked, distinct_values = [], sinks.distinct_values
+
+    def spy(df, column):
+        asked.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return distinct_values(df, column)
+
+    monkeypatch.setattr(sinks, "distinct_values", spy)
+    for offsets in ([1, 1, 2], [2, 3, 3], [1, 4]):
+        app_log(spark, [(i, at(i), f'{{"n":{i}}}') for i in offsets]).coalesce(1).write.mode("append").parquet(f"{scratch}/input")
+    run_to_end(log_collect(spark, f"{scratch}/input", f"{scratch}/out", f"{scratch}/checkpoint", AVAILABLE_NOW))
+    assert len(asked) == 2 and not any("Aggregate" in plan for plan in asked)
+    assert sorted(r.log_offset for r in read_routed(spark, f"{scratch}/out").collect()) == [1, 2, 3, 4]
