@@ -12,8 +12,9 @@ from shopflow.plans import streams
 from shopflow.plans.alerts import events
 from shopflow.plans.orders import orders
 from shopflow.sources.replay import stage_replay
-from shopflow.sources.tables import read_app_log, read_binlog, read_user_info
+from shopflow.sources.tables import read_app_log, read_binlog, read_user_info, table_path
 from shopflow.streaming import activity as act_jobs
+from shopflow.streaming import sales as sale_jobs
 from shopflow.streaming.common import AVAILABLE_NOW, run_to_end
 from tests.compare import spark_rows
 
@@ -91,6 +92,15 @@ def test_sale_detail_stream_equals_batch(spark, request, table):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_sale_detail_stream_reads_a_batch_once_for_orders_and_once_for_lines(spark, small, scratch):
+    entries = read_binlog(spark, small)
+    source = stage_replay(entries, ["log_file", "log_pos"], f"{scratch}/input", 1)
+    query = sale_jobs.sale_detail_stream(spark, source, table_path(small, "user_info"), f"{scratch}/out", f"{scratch}/checkpoint", AVAILABLE_NOW)
+    run_to_end(query)
+    # The progress counts rows each time they are read.
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2 * entries.count()
+
+
 def test_dau_stream_restart_continues_from_checkpoint(spark, small, scratch):
     app = read_app_log(spark, small)
     cut = app.approxQuantile("log_offset", [0.5], 0.0)[0]
